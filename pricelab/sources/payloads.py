@@ -220,8 +220,8 @@ def payload_ohlcv(payloads: DataFrame) -> DataFrame:
     )
 
 
-def payload_rejects(parsed: DataFrame) -> DataFrame:
-    """Every refused response and every refused series entry, with one reason.
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    """Refused responses and refused series entries, landing copies included.
 
     Payload-level rejects have null ``pos`` and ``date_key``; entry-level
     rejects are members of accepted payloads whose key is not a calendar date.
@@ -244,7 +244,12 @@ def payload_rejects(parsed: DataFrame) -> DataFrame:
             F.lit(BAD_DATE).alias("reason"),
         )
     )
-    return refused.unionByName(bad_dates).dropDuplicates(["payload_id", "pos"])
+    return refused.unionByName(bad_dates)
+
+
+def payload_rejects(parsed: DataFrame) -> DataFrame:
+    """Every refused response and every refused series entry, with one reason each."""
+    return reject_rows(parsed).dropDuplicates(["payload_id", "pos"])
 
 
 def revised_closes(entries: DataFrame) -> DataFrame:

@@ -1,0 +1,97 @@
+"""Keep the bars table current while responses land.
+
+The bar choice is a streaming aggregation keyed by ``(symbol, date)``: the
+state store keeps, per key, the winning entry and its rank, so a late landing
+or one arriving after its successors still applies by the same
+latest-refresh rule.  In update mode each micro-batch emits only the keys it
+changed; they are written as that batch's slice of the table.  Rejects are a
+second, stateless query over the same landing folder.  Progress and state live
+in the checkpoint folders, so a restart resumes without loss or repeats.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pricelab.functions import numeric
+from pricelab.operators.indicators import with_calendar
+from pricelab.sources.payloads import (
+    entry_rank,
+    explode_entries,
+    parse_payloads,
+    reject_rows,
+    valid_entries,
+)
+from pricelab.streaming.common import (
+    BATCH,
+    batch_writer,
+    landing_stream,
+    latest_per_key,
+    read_batches,
+    run_available,
+)
+
+REJECT_SCHEMA = "payload_id long, pos int, symbol string, date_key string, reason string"
+UPDATE_SCHEMA = "symbol string, date date, close double, volume double"
+
+
+def start_bars_stream(
+    spark: SparkSession,
+    landing: str,
+    state_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the bar and reject queries; ``available_now=False`` keeps them running."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    source = landing_stream(spark, landing, max_files_per_trigger)
+    parsed = parse_payloads(source)
+    chosen = (
+        valid_entries(explode_entries(parsed))
+        .groupBy("symbol", "date")
+        .agg(F.max_by(F.struct("close", "volume"), entry_rank()).alias("e"))
+        .select(
+            "symbol",
+            "date",
+            numeric("e.close").alias("close"),
+            numeric("e.volume").alias("volume"),
+        )
+    )
+    bars_q = (
+        chosen.writeStream.queryName(f"bars-{abs(hash(state_dir))}")
+        .outputMode("update")
+        .foreachBatch(batch_writer(f"{state_dir}/bar_updates"))
+        .option("checkpointLocation", f"{state_dir}/checkpoints/bars")
+        .trigger(**trigger)
+        .start()
+    )
+    rejects = reject_rows(parse_payloads(landing_stream(spark, landing, max_files_per_trigger)))
+    rejects_q = (
+        rejects.writeStream.queryName(f"rejects-{abs(hash(state_dir))}")
+        .outputMode("append")
+        .foreachBatch(batch_writer(f"{state_dir}/rejects"))
+        .option("checkpointLocation", f"{state_dir}/checkpoints/rejects")
+        .trigger(**trigger)
+        .start()
+    )
+    return [bars_q, rejects_q]
+
+
+def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The maintained bars table: the latest value of every ``(symbol, date)``."""
+    updates = read_batches(spark, f"{state_dir}/bar_updates", UPDATE_SCHEMA)
+    return with_calendar(latest_per_key(updates, ["symbol", "date"]))
+
+
+def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every reject written so far; landing copies count once."""
+    rows = read_batches(spark, f"{state_dir}/rejects", REJECT_SCHEMA).drop(BATCH)
+    return rows.dropDuplicates(["payload_id", "pos"])
+
+
+def run_bars_stream(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
+    """Process everything landed so far, then return the bars table."""
+    run_available(start_bars_stream(spark, landing, state_dir))
+    return current_bars(spark, state_dir)

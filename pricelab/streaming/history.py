@@ -1,0 +1,155 @@
+"""Append bars to the stored history continuously, with the strict mark as the late-data rule.
+
+The result is as if accepted responses were taken one at a time in order of
+``landed_at`` then ``payload_id``: each appends its bars dated after the
+symbol's current mark, and the mark moves to the latest appended date.
+
+* The marks are state of a stateful operator keyed by symbol
+  (``applyInPandasWithState``): one date per symbol.  The marks of the stored
+  history at the first start are written once and joined to the stream, so a
+  restart does not re-read a history it has already appended to.
+* Each micro-batch's appended rows are first written to a batch folder, then
+  appended to the history, then the batch is marked committed; a replayed
+  batch that is already committed is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from pricelab.functions import numeric
+from pricelab.schemas import BAR_COLUMNS
+from pricelab.sources.history import append_history, high_water_marks, read_history
+from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
+from pricelab.storage import path_exists
+from pricelab.streaming.common import BATCH, landing_stream, read_batches, run_available
+
+APPENDED_SCHEMA = (
+    "symbol string, date date, close double, volume double, year int, month int, day int, "
+    "payload_id long"
+)
+_ROWS_SCHEMA = "symbol string, date date, close double, volume double, payload_id long"
+_STATE_SCHEMA = "mark int"
+
+
+def _make_mark_function():
+    # Built in a factory so that executors receive it by value and need only pandas.
+    import datetime as dt
+
+    epoch = dt.date(1970, 1, 1)
+
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        if state.exists:
+            mark = state.get[0]
+        else:
+            first = rows["initial_mark"].iloc[0]
+            mark = None if pd.isna(first) else int(first)
+        rows = rows.sort_values(["landed", "payload_id", "pos"], kind="mergesort")
+        out = []
+        for payload_id, entries in rows.groupby(["landed", "payload_id"], sort=False):
+            chosen = entries.drop_duplicates("day", keep="last")
+            if mark is not None:
+                chosen = chosen[chosen["day"] > mark]
+            if len(chosen):
+                out.append(chosen)
+                mark = int(chosen["day"].max())
+        if mark is not None:
+            state.update((mark,))
+        if not out:
+            yield pd.DataFrame({c: [] for c in ["symbol", "date", "close", "volume", "payload_id"]})
+            return
+        appended = pd.concat(out, ignore_index=True)
+        yield pd.DataFrame(
+            {
+                "symbol": key[0],
+                "date": [epoch + dt.timedelta(days=int(d)) for d in appended["day"]],
+                "close": appended["close"].astype("float64"),
+                "volume": appended["volume"].astype("float64"),
+                "payload_id": appended["payload_id"].astype("int64"),
+            }
+        )
+
+    return advance
+
+
+_advance = _make_mark_function()
+
+
+def initial_marks(spark: SparkSession, target: str, state_dir: str) -> DataFrame:
+    """The history's marks when the stream first started, written once and reused."""
+    path = f"{state_dir}/initial_marks"
+    if not path_exists(spark, path):
+        marks = high_water_marks(read_history(spark, target).select("symbol", "date"))
+        marks.select("symbol", F.unix_date("max_date").alias("initial_mark")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _committing_writer(spark: SparkSession, target: str, state_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = f"{state_dir}/commits/{batch_id}"
+        if path_exists(spark, done):
+            return
+        staged = f"{state_dir}/appended/{BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(staged)
+        rows = spark.read.parquet(staged)
+        append_history(rows.select(*BAR_COLUMNS), target)
+        spark.range(1).write.mode("overwrite").parquet(done)
+
+    return write
+
+
+def start_history_stream(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    state_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the query that appends new bars to the history ``target``."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    marks = initial_marks(spark, target, state_dir)
+    entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger))))
+    rows = entries.select(
+        "symbol",
+        F.unix_date("date").alias("day"),
+        numeric("close").alias("close"),
+        numeric("volume").alias("volume"),
+        F.unix_micros("landed_at").alias("landed"),
+        "payload_id",
+        "pos",
+    ).join(marks, "symbol", "left")
+    appended = rows.groupBy("symbol").applyInPandasWithState(
+        _advance, _ROWS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    bars = appended.select(
+        "symbol", "date", "close", "volume",
+        F.year("date").alias("year"), F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"), "payload_id",
+    )
+    return (
+        bars.writeStream.queryName(f"history-{abs(hash(state_dir))}")
+        .outputMode("append")
+        .foreachBatch(_committing_writer(spark, target, state_dir))
+        .option("checkpointLocation", f"{state_dir}/checkpoints/history")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def appended_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every row the stream has appended, with the payload that brought it."""
+    return read_batches(spark, f"{state_dir}/appended", APPENDED_SCHEMA).drop(BATCH)
+
+
+def run_history_stream(spark: SparkSession, landing: str, target: str, state_dir: str) -> DataFrame:
+    """Append everything landed so far, then return all rows appended by the stream."""
+    run_available([start_history_stream(spark, landing, target, state_dir)])
+    return appended_rows(spark, state_dir)
