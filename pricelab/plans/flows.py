@@ -45,9 +45,10 @@ from pricelab.schemas import BAR_COLUMNS, FEATURES, KEYS
 from pricelab.sources.history import load_incremental, read_history
 from pricelab.sources.payloads import (
     bars_from_entries,
-    explode_entries,
+    entries_from_flat,
+    flatten_payloads,
     parse_payloads,
-    payload_rejects,
+    rejects_from_flat,
 )
 from pricelab.storage import write_table
 
@@ -116,11 +117,15 @@ def leak_free_summary(bars: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFram
 
 
 def ingest(payloads: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the rejects and the bars of landed responses; returns both tables."""
-    parsed = parse_payloads(payloads)
-    rejects = write_table(payload_rejects(parsed), f"{out_dir}/rejects")
-    bars = write_table(bars_from_entries(explode_entries(parsed)), f"{out_dir}/bars")
-    return {"rejects": rejects, "bars": bars}
+    """Write the rejects and the bars of landed responses; returns both tables.
+
+    The bodies are parsed once into a flat entry table; rejects and bars are
+    both read from it.
+    """
+    flat = write_table(flatten_payloads(parse_payloads(payloads)), f"{out_dir}/entries")
+    rejects = write_table(rejects_from_flat(flat), f"{out_dir}/rejects")
+    bars = write_table(bars_from_entries(entries_from_flat(flat)), f"{out_dir}/bars")
+    return {"entries": flat, "rejects": rejects, "bars": bars}
 
 
 def payload_to_features(payloads: DataFrame, out_dir: str) -> dict[str, DataFrame]:

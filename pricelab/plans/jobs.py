@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_payloads")
+    return pl.read_payloads(spark, f"{data_dir.rstrip('/')}/quote_payloads.parquet")
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

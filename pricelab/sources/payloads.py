@@ -40,9 +40,20 @@ NO_SERIES = "no_series"
 BAD_DATE = "bad_date"
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed responses stored as Parquet."""
-    return spark.read.parquet(path)
+def read_payloads(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Landed responses stored as Parquet, spread so that parsing runs in parallel.
+
+    Parsing dominates ingestion.  When the scan yields fewer partitions than
+    ``min_partitions`` (default: the cluster's default parallelism), as with a
+    few large files, rows are hash-partitioned by ``payload_id``; landing
+    copies then meet in one task.  A large table keeps its scan partitioning
+    and pays no shuffle.
+    """
+    df = spark.read.parquet(path)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted, "payload_id")
+    return df
 
 
 def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
@@ -59,7 +70,9 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
         PAYLOAD_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD},
     )
-    staged = payloads.withColumn("_parsed", parsed)
+    # The parse is the output of a one-row generator: a filter on its fields
+    # can then not be rewritten into a filter that parses the body again.
+    staged = payloads.select("*", F.explode(F.array(parsed)).alias("_parsed"))
     p = F.col("_parsed")
     # A complete object parses without a corrupt record and ends with its brace;
     # the parser alone would accept text trailing a finished object.
@@ -153,6 +166,51 @@ def explode_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def flatten_payloads(parsed: DataFrame) -> DataFrame:
+    """One pass over the parsed responses giving both bars input and rejects.
+
+    One row per series member of an accepted payload (``reason`` null, or
+    ``bad_date`` for a key that is not a calendar date) and one row per refused
+    payload (``pos`` null, ``reason`` set).  Written once, it lets rejects and
+    bars be derived without parsing the bodies twice.
+    """
+    rows = parsed.select(
+        "payload_id",
+        "symbol",
+        "fetched_at",
+        "landed_at",
+        "refreshed_on",
+        F.col("reason").alias("_refused"),
+        F.posexplode_outer(F.when(F.col("accepted"), F.col("series"))).alias("pos", "date_key", "quote"),
+    )
+    bad = F.col("pos").isNotNull() & date_key_to_date("date_key").isNull()
+    return rows.select(
+        "payload_id",
+        F.col("pos").cast("int").alias("pos"),
+        "symbol",
+        "date_key",
+        *[F.col("quote")[f].alias(n) for f, n in zip(QUOTE_FIELDS, QUOTE_NAMES)],
+        "fetched_at",
+        "landed_at",
+        "refreshed_on",
+        F.when(bad, F.lit(BAD_DATE)).otherwise(F.col("_refused")).alias("reason"),
+    )
+
+
+def rejects_from_flat(flat: DataFrame) -> DataFrame:
+    """The reject table from ``flatten_payloads`` rows; landing copies count once."""
+    return (
+        flat.where(F.col("reason").isNotNull())
+        .select("payload_id", "pos", "symbol", "date_key", "reason")
+        .dropDuplicates(["payload_id", "pos"])
+    )
+
+
+def entries_from_flat(flat: DataFrame) -> DataFrame:
+    """The series entries of accepted payloads from ``flatten_payloads`` rows."""
+    return flat.where(F.col("pos").isNotNull()).drop("reason")
+
+
 def exploded_entries(parsed: DataFrame) -> DataFrame:
     """The raw entry table keyed by ``(payload_id, pos)``, landing copies removed."""
     return (
