@@ -50,7 +50,7 @@ from pricelab.sources.payloads import (
     parse_payloads,
     rejects_from_flat,
 )
-from pricelab.storage import write_table
+from pricelab.storage import new_run_dir, write_table
 
 
 def filled_features(bars: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -78,14 +78,20 @@ def model_run(
     label: str = "close",
     keys: tuple[str, ...] = KEYS,
     train_fraction: float = 0.8,
+    materialize: bool = True,
 ) -> ModelRun:
     """Split, assemble, fit on training dates and score the test dates.
 
     ``filled`` must hold ``label``; rows with a null label are left out of the
-    fit (and of the metrics) but still scored.
+    fit (and of the metrics) but still scored.  The assembled rows feed both
+    the fit and the scoring, so by default they are written once to the
+    shared folder and both read that table instead of recomputing it.
     """
     split = time_split(filled, train_fraction, keys)
     assembled = assemble(split, FEATURES, label, keys, keep=("close", *BAND_COLUMNS))
+    if materialize:
+        spark = filled.sparkSession
+        assembled = write_table(assembled, f"{new_run_dir(spark, 'model-input')}/assembled")
     models = fit_linear(assembled.where(F.col("split") == TRAIN), len(FEATURES), label, keys)
     scored = predict(assembled.where(F.col("split") == TEST), models, keys)
     return ModelRun(assembled, models, scored)
