@@ -1,12 +1,17 @@
 """Keep the bars table current while responses land.
 
-The bar choice is a streaming aggregation keyed by ``(symbol, date)``: the
-state store keeps, per key, the winning entry and its rank, so a late landing
-or one arriving after its successors still applies by the same
-latest-refresh rule.  In update mode each micro-batch emits only the keys it
-changed; they are written as that batch's slice of the table.  Rejects are a
-second, stateless query over the same landing folder.  Progress and state live
-in the checkpoint folders, so a restart resumes without loss or repeats.
+Three chained queries, each with its own checkpoint, so a restart resumes
+every stage without loss or repeats:
+
+1. landed responses are parsed once into a flat entry table (one row per
+   series member, one per refused response) through the exactly-once file
+   sink;
+2. the bar choice is a streaming aggregation over those entries keyed by
+   ``(symbol, date)``: the state store keeps, per key, the winning entry and
+   its rank, so a late landing or one arriving after its successors still
+   applies by the same latest-refresh rule.  In update mode each micro-batch
+   emits only the keys it changed, written as that batch's slice of the table;
+3. the rejects are a stateless filter over the same entries, a side output.
 """
 
 from __future__ import annotations
@@ -18,14 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelab.functions import numeric
 from pricelab.operators.indicators import with_calendar
 from pricelab.sources.payloads import (
+    entries_from_flat,
     entry_rank,
-    explode_entries,
+    flatten_payloads,
     parse_payloads,
-    reject_rows,
     valid_entries,
 )
+from pricelab.storage import path_exists
 from pricelab.streaming.common import (
-    BATCH,
     batch_writer,
     landing_stream,
     latest_per_key,
@@ -33,23 +38,51 @@ from pricelab.streaming.common import (
     run_available,
 )
 
+FLAT_SCHEMA = (
+    "payload_id long, pos int, symbol string, date_key string, open string, high string, "
+    "low string, close string, volume string, fetched_at timestamp, landed_at timestamp, "
+    "refreshed_on date, reason string"
+)
 REJECT_SCHEMA = "payload_id long, pos int, symbol string, date_key string, reason string"
 UPDATE_SCHEMA = "symbol string, date date, close double, volume double"
 
 
-def start_bars_stream(
+def _trigger(available_now: bool) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+
+
+def start_entry_stream(
     spark: SparkSession,
     landing: str,
     state_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+) -> StreamingQuery:
+    """Parse landed responses once into the flat entry table of ``state_dir``."""
+    flat = flatten_payloads(parse_payloads(landing_stream(spark, landing, max_files_per_trigger)))
+    return (
+        flat.writeStream.queryName(f"entries-{abs(hash(state_dir))}")
+        .format("parquet")
+        .option("path", f"{state_dir}/entries")
+        .option("checkpointLocation", f"{state_dir}/checkpoints/entries")
+        .outputMode("append")
+        .trigger(**_trigger(available_now))
+        .start()
+    )
+
+
+def entry_stream(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The flat entry table as a stream; only committed files are read."""
+    return spark.readStream.schema(FLAT_SCHEMA).parquet(f"{state_dir}/entries")
+
+
+def start_bar_streams(
+    spark: SparkSession, state_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the bar and reject queries; ``available_now=False`` keeps them running."""
-    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    source = landing_stream(spark, landing, max_files_per_trigger)
-    parsed = parse_payloads(source)
+    """Start the bar aggregation and the rejects output over the entry table."""
+    flat = entry_stream(spark, state_dir)
     chosen = (
-        valid_entries(explode_entries(parsed))
+        valid_entries(entries_from_flat(flat))
         .groupBy("symbol", "date")
         .agg(F.max_by(F.struct("close", "volume"), entry_rank()).alias("e"))
         .select(
@@ -64,16 +97,19 @@ def start_bars_stream(
         .outputMode("update")
         .foreachBatch(batch_writer(f"{state_dir}/bar_updates"))
         .option("checkpointLocation", f"{state_dir}/checkpoints/bars")
-        .trigger(**trigger)
+        .trigger(**_trigger(available_now))
         .start()
     )
-    rejects = reject_rows(parse_payloads(landing_stream(spark, landing, max_files_per_trigger)))
+    rejects = flat.where(F.col("reason").isNotNull()).select(
+        "payload_id", "pos", "symbol", "date_key", "reason"
+    )
     rejects_q = (
         rejects.writeStream.queryName(f"rejects-{abs(hash(state_dir))}")
-        .outputMode("append")
-        .foreachBatch(batch_writer(f"{state_dir}/rejects"))
+        .format("parquet")
+        .option("path", f"{state_dir}/rejects")
         .option("checkpointLocation", f"{state_dir}/checkpoints/rejects")
-        .trigger(**trigger)
+        .outputMode("append")
+        .trigger(**_trigger(available_now))
         .start()
     )
     return [bars_q, rejects_q]
@@ -87,11 +123,14 @@ def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every reject written so far; landing copies count once."""
-    rows = read_batches(spark, f"{state_dir}/rejects", REJECT_SCHEMA).drop(BATCH)
-    return rows.dropDuplicates(["payload_id", "pos"])
+    path = f"{state_dir}/rejects"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    return spark.read.parquet(path).dropDuplicates(["payload_id", "pos"])
 
 
 def run_bars_stream(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Process everything landed so far, then return the bars table."""
-    run_available(start_bars_stream(spark, landing, state_dir))
+    run_available([start_entry_stream(spark, landing, state_dir)])
+    run_available(start_bar_streams(spark, state_dir))
     return current_bars(spark, state_dir)
