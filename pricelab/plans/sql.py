@@ -41,7 +41,7 @@ envelopes AS (
               THEN CAST(try_strptime(substr(last_refreshed, 1, 10), '%Y-%m-%d') AS DATE) END AS refreshed_on
   FROM classified
 ),
-judged AS (
+screened AS (
   SELECT *,
          CASE WHEN status <> 200 THEN 'http_status'
               WHEN NOT is_json THEN 'malformed'
@@ -49,7 +49,7 @@ judged AS (
   FROM envelopes
 ),
 accepted AS (
-  SELECT * FROM judged WHERE reason IS NULL
+  SELECT * FROM screened WHERE reason IS NULL
 ),
 entries AS (
   SELECT a.payload_id, a.symbol, a.fetched_at, a.landed_at, a.refreshed_on,
@@ -199,7 +199,7 @@ PAYLOAD_ENVELOPES_SQL = _with(
        CASE WHEN is_json THEN coalesce(json_extract_string(body, '$.Note'),
                                        json_extract_string(body, '$.Information'),
                                        json_extract_string(body, '$."Error Message"')) END AS notice
-FROM judged""",
+FROM screened""",
 )
 
 EXPLODED_ENTRIES_SQL = _with(
@@ -210,7 +210,7 @@ EXPLODED_ENTRIES_SQL = _with(
 PAYLOAD_REJECTS_SQL = _with(
     _PAYLOADS,
     body="""SELECT payload_id, CAST(NULL AS INTEGER) AS pos, symbol, CAST(NULL AS VARCHAR) AS date_key, reason
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 UNION ALL
 SELECT payload_id, pos, symbol, date_key, 'bad_date' AS reason FROM dated WHERE date IS NULL""",
 )
