@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm import decontaminate, packing, personal, similar, tokens, toxicity
+from pricelab.llm import decontaminate, extract, language, nearest, packing, personal, quality, similar, tokenfile, tokens, toxicity
+from pricelab.storage import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,33 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"), tokens.tokenizer_definition())
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of two thirds of the documents."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scores = quality.quality_scores(docs, labels, _remainder(3) != 1)
+    return scores.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    found = language.predict_language(_table(spark, data_dir, "documents"), _remainder(4) != 2)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to seekable files and report what reading them back gives."""
+    folder = new_run_dir(spark, "token-ids")
+    files = tokenfile.write_token_files(_table(spark, data_dir, "documents"), tokens.tokenizer_definition(), 1, folder)
+    return tokenfile.token_digests(files, folder)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract.main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

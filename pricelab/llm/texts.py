@@ -37,7 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, size: in
     same on every run.  Rows of ``labels`` without a label are left out.
     """
     known = labels.where(learn_from) if learn_from is not None else labels
-    known = known.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
+    known = known.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size)
     rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "label")
     return write_table(rows, new_run_dir(docs.sparkSession, "labelled"))

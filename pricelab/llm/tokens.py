@@ -14,8 +14,8 @@ import numpy as np
 
 from pricelab.llm.shingles import blocks, words_in
 
-#: Words a worker remembers, about 100 bytes each; beyond that it starts anew.
-REMEMBERED = 2_000_000
+#: Words a worker remembers, about 300 bytes each; beyond that it starts anew.
+REMEMBERED = 400_000
 
 DEFAULT_FILE = "word_bpe_49k.json"
 

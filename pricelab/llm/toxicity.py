@@ -19,7 +19,7 @@ SAMPLE = 12_000
 #: Word features kept, those that tell the classes apart most clearly.
 FEATURES = 3_000
 #: Tokens a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -128,6 +128,6 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn_from: Column
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     model = character_model(docs)
-    weights = fit_toxicity(labelled_sample(docs, labels, label_col, SAMPLE, learn_from, id_col), model)
+    weights = fit_toxicity(labelled_sample(docs, labels, label_col, SAMPLE, learn_from, id_col).withColumn("label", F.col("label").cast("int")), model)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(_score(model, weights), f"doc_id {kind}, toxicity double")
