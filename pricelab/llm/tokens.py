@@ -14,8 +14,8 @@ import numpy as np
 
 from pricelab.llm.shingles import blocks, words_in
 
-#: Words a worker remembers, about 300 bytes each; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words a worker remembers, about 50 bytes each; beyond that it starts anew.
+REMEMBERED = 3_000_000
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -33,41 +33,74 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self._ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
+    def _encode_parts(self, parts: list[str]) -> list[np.ndarray]:
+        """Ids of words or marks.  Joined to one text they take half the time; each ends with a word-end token."""
+        found = np.array(self._tokenizer.encode(" ".join(parts), add_special_tokens=False).ids, dtype=np.uint32)
+        cuts = np.flatnonzero(self._ends[found]) + 1
+        if len(cuts) == len(parts) and (not len(cuts) or cuts[-1] == len(found)):
+            return np.split(found, cuts[:-1])
+        return [np.array(e.ids, dtype=np.uint32) for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
     def _clear(self) -> None:
-        self._parts: dict[str, np.ndarray] = {}
+        self._marks: dict[str, np.ndarray] = {"": np.zeros(0, dtype=np.uint32)}
         self._keys = np.zeros(0, dtype=np.uint64)
         self._at = np.zeros((0, 2), dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, words: list[str], keys: np.ndarray) -> None:
-        """Add words, given with their ascending hashes.  Marks after a word are tokens of their own."""
-        split = []
-        for word in words:
-            core = word.rstrip(".,;:!?#*%&$")
-            split.append((core, word[len(core) :]) if core.isalpha() else (word,))
-        new = list({part for parts in split for part in parts if part and part not in self._parts})
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(found.ids, dtype=np.uint32)
-        none = np.zeros(0, dtype=np.uint32)
-        ids = [self._parts[parts[0]] if len(parts) == 1 or not parts[1] else np.concatenate([self._parts.get(p, none) for p in parts]) for parts in split]
+    def _insert(self, keys: np.ndarray, ids: list[np.ndarray]) -> None:
+        """Remember the ids of words that are not known yet, given by hash."""
+        order = np.argsort(keys, kind="stable")
         lengths = np.array([len(i) for i in ids], dtype=np.int64)
         at = np.stack([len(self._ids) + np.cumsum(lengths) - lengths, lengths], axis=1)
         self._ids = np.concatenate([self._ids, *ids])
-        place = np.searchsorted(self._keys, keys)
-        self._keys = np.insert(self._keys, place, keys)
-        self._at = np.insert(self._at, place, at, axis=0)
+        place = np.searchsorted(self._keys, keys[order])
+        self._keys = np.insert(self._keys, place, keys[order])
+        self._at = np.insert(self._at, place, at[order], axis=0)
+
+    def _unknown(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.ones(len(keys), dtype=bool)
+        return self._keys[np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)] != keys
+
+    def _learn(self, words: list[str], keys: np.ndarray) -> None:
+        """Add words with their hashes.  Marks after letters are tokens of their own."""
+        cores = [w.rstrip(".,;:!?#*%&$") for w in words]
+        split = np.array([c.isalpha() for c in cores], dtype=bool)
+        some = np.flatnonzero(split)
+        parts, first = np.unique(words_in([" ".join(cores[k] for k in some)])[3], return_index=True)
+        new = self._unknown(parts)
+        letters = [cores[some[k]] for k in first[new]]
+        ids: list[np.ndarray] = []
+        for k in range(0, len(letters), 500):
+            ids += self._encode_parts(letters[k : k + 500])
+        self._insert(parts[new], ids)
+
+        rest = self._unknown(keys)
+        marks = {words[k][len(cores[k]) :] for k in np.flatnonzero(split & rest)}.difference(self._marks)
+        for mark in marks:
+            self._marks[mark] = np.array(self._tokenizer.encode(mark, add_special_tokens=False).ids, dtype=np.uint32)
+        marked, whole = np.flatnonzero(split & rest), np.flatnonzero(~split & rest)
+        if len(marked):
+            found = self._at[np.searchsorted(self._keys, words_in([" ".join(cores[k] for k in marked)])[3])]
+            ids = [np.concatenate([self._ids[a : a + n], self._marks[words[k][len(cores[k]) :]]]) for k, (a, n) in zip(marked, found.tolist(), strict=True)]
+            self._insert(keys[marked], ids)
+        if len(whole):
+            encoded = self._tokenizer.encode_batch_fast([words[k] for k in whole], add_special_tokens=False)
+            self._insert(keys[whole], [np.array(e.ids, dtype=np.uint32) for e in encoded])
 
     def _block(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         data, starts, stops, hashes, at = words_in(texts)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._keys) > REMEMBERED:
             self._clear()
-        place = np.minimum(np.searchsorted(self._keys, keys), max(0, len(self._keys) - 1))
-        new = np.flatnonzero(self._keys[place] != keys) if len(self._keys) else np.arange(len(keys))
+        new = np.flatnonzero(self._unknown(keys))
         if len(new):
-            words = [data[starts[k] : stops[k]].decode("utf-8", "replace").lower() if data[starts[k] : stops[k]].isascii() else data[starts[k] : stops[k]].decode("utf-8", "replace") for k in first[new]]
+            words = [word.lower() if word.isascii() else word for word in (data[starts[k] : stops[k]].decode("utf-8", "replace") for k in first[new])]
             self._learn(words, keys[new])
         found = self._at[np.searchsorted(self._keys, keys)][which]
         before = np.concatenate([[0], np.cumsum(found[:, 1])])
