@@ -14,7 +14,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 #: Bytes of text handled in one go; longer single texts get a buffer of their own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _SEPARATOR = np.zeros(256, dtype=bool)
@@ -52,7 +52,7 @@ def words_in(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np
     joined = b"\n".join(raw) + b"\n"
     data = np.frombuffer(joined, dtype=np.uint8)
     ends = np.cumsum([len(r) + 1 for r in raw]) if raw else np.zeros(0, dtype=np.int64)
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(19, int(len(data)).bit_length())
     power, inverse = _powers(size)
     inside = ~_SEPARATOR[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))

@@ -37,6 +37,8 @@ PERCENT = 80
 SMALL = 256
 #: Up to this many ids (8 bytes each) are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Shingles whose signatures are packed in one go, which bounds a worker's memory.
+BLOCK_SHINGLES = 200_000
 
 _BLOCK = "slot int, sigs binary, docs binary, needs binary, sizes binary, counts binary"
 _KINDS = {"sigs": np.uint64, "docs": np.int64, "needs": np.int32, "sizes": np.int32, "counts": np.int32}
@@ -114,7 +116,7 @@ def _emit(slots: int):
                     seen.add(key)
                     rows += [(sigs, int(doc), need, len(own)) for sigs, need in signatures(own)]
                     held += len(own)
-                    if held > 1_000_000:
+                    if held > BLOCK_SHINGLES:
                         yield _scatter(_columns(rows), "sigs", slots)
                         rows, held = [], 0
             yield _scatter(_columns(rows), "sigs", slots)
