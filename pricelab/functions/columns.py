@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A calendar date written exactly as four digits, dash, two digits, dash, two digits.
 DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: Optional sign, digits with an optional decimal point.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,8 +31,9 @@ def date_key_to_date(c: Column | str) -> Column:
 
 
 def numeric(c: Column | str) -> Column:
-    """Text read as a double; null for non-numeric text such as ``n/a`` or ``""``."""
-    return _col(c).try_cast("double")
+    """Decimal text read as a double; null for any other text, ``NaN``, ``1d`` and ``0x1p3`` included."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

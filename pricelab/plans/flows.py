@@ -50,7 +50,7 @@ from pricelab.sources.payloads import (
     parse_payloads,
     rejects_from_flat,
 )
-from pricelab.storage import new_run_dir, write_table
+from pricelab.storage import new_run_dir, path_exists, write_table
 
 
 def filled_features(bars: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -177,7 +177,8 @@ def daily_run(
     ``(symbol, n_bars, n_appended, has_model, rmse, r2)`` per symbol of the bars.
     """
     spark = payloads.sparkSession
-    read_history(spark, history_target).schema  # fails fast when the history is unreadable
+    if path_exists(spark, history_target):  # a first run creates it
+        read_history(spark, history_target).schema  # fails fast when the history is unreadable
     tables = payload_to_features(payloads, out_dir)
     tables.update(features_to_reports(tables["filled_features"], out_dir))
     appended = load_incremental(

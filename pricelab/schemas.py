@@ -28,7 +28,6 @@ META_FIELDS = (
 QUOTE_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 QUOTE_NAMES = ("open", "high", "low", "close", "volume")
 NOTICE_FIELDS = ("Note", "Information", "Error Message")
-CORRUPT_RECORD = "_corrupt_record"
 
 QUOTE_SCHEMA = StructType([StructField(f, StringType(), True) for f in QUOTE_FIELDS])
 META_SCHEMA = StructType([StructField(f, StringType(), True) for f in META_FIELDS])
@@ -39,7 +38,6 @@ PAYLOAD_SCHEMA = StructType(
         StructField(META, META_SCHEMA, True),
         StructField(SERIES, MapType(StringType(), QUOTE_SCHEMA, True), True),
         *[StructField(f, StringType(), True) for f in NOTICE_FIELDS],
-        StructField(CORRUPT_RECORD, StringType(), True),
     ]
 )
 

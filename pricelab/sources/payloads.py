@@ -19,17 +19,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from pricelab.functions import date_key_to_date, normalise_symbol, numeric
 from pricelab.operators.indicators import with_calendar
 from pricelab.schemas import (
-    CORRUPT_RECORD,
     META,
     META_FIELDS,
     NOTICE_FIELDS,
     PAYLOAD_SCHEMA,
     QUOTE_FIELDS,
     QUOTE_NAMES,
+    QUOTE_SCHEMA,
     SERIES,
 )
 
@@ -40,20 +41,22 @@ NO_SERIES = "no_series"
 BAD_DATE = "bad_date"
 
 
-def read_payloads(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Landed responses stored as Parquet, spread so that parsing runs in parallel.
+def read_payloads(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Landed responses stored as Parquet.
 
-    Parsing dominates ingestion.  When the scan yields fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism), as with a
-    few large files, rows are hash-partitioned by ``payload_id``; landing
-    copies then meet in one task.  A large table keeps its scan partitioning
-    and pays no shuffle.
+    Parsing dominates ingestion and runs in as many tasks as the scan has.  For
+    a few large files ``spread`` deals the rows into that many tasks first, at
+    the price of a shuffle of all bodies.
     """
     df = spark.read.parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted, "payload_id")
-    return df
+    return df.repartition(spread, "payload_id") if spread else df
+
+
+def _series_with_odd_entries(text: Column) -> Column:
+    """The series of a body in which some entry is no object; such an entry has null fields."""
+    outer = F.from_json(text, StructType([StructField(SERIES, StringType())]))[SERIES]
+    entries = F.when(outer.rlike(r"^\s*\{"), F.from_json(outer, MapType(StringType(), StringType())))
+    return F.transform_values(entries, lambda _, quote: F.from_json(quote, QUOTE_SCHEMA))
 
 
 def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
@@ -65,35 +68,28 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     the body text.
     """
     text = F.col(body)
+    # As the only element of an array a body must be complete and alone: the
+    # parser would accept text that trails an object by itself.
     parsed = F.from_json(
-        text,
-        PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD},
+        F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"}
     )
     # The parse is the output of a one-row generator: a filter on its fields
     # can then not be rewritten into a filter that parses the body again.
-    staged = payloads.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    p = F.col("_parsed")
-    # A complete object parses without a corrupt record and ends with its brace;
-    # the parser alone would accept text trailing a finished object.
-    is_json = (
-        text.isNotNull()
-        & p.isNotNull()
-        & p[CORRUPT_RECORD].isNull()
-        & text.rlike(r"\}\s*$")
+    staged = payloads.select("*", F.explode(F.array(parsed)).alias("_all"))
+    one = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
+    odd = one.isNotNull() & one[SERIES].isNull() & text.contains(SERIES)
+    staged = staged.select(
+        "*", F.explode(F.array(F.struct(one.alias("p"), F.when(odd, _series_with_odd_entries(text)).alias("odd")))).alias("_parsed")
     )
-    staged = staged.withColumn("is_json", F.coalesce(is_json, F.lit(False)))
-    ok = F.col("is_json")
-    series = F.when(ok, p[SERIES])
-    notice = F.when(ok, F.coalesce(*[p[f] for f in NOTICE_FIELDS]))
+    p = F.col("_parsed")["p"]
     out = staged.select(
         *[c for c in payloads.columns if c not in (body, "symbol")],
         F.col("symbol").alias("requested_symbol"),
         normalise_symbol("symbol").alias("symbol"),
-        "is_json",
-        F.when(ok, p[META]).alias("meta"),
-        series.alias("series"),
-        notice.alias("notice"),
+        p.isNotNull().alias("is_json"),
+        p[META].alias("meta"),
+        F.coalesce(p[SERIES], F.col("_parsed")["odd"]).alias("series"),
+        F.coalesce(*[p[f] for f in NOTICE_FIELDS]).alias("notice"),
     )
     n_entries = F.when(F.col("series").isNotNull(), F.size("series"))
     last_refreshed = F.col("meta")[META_FIELDS[2]]

@@ -55,7 +55,7 @@ def start_entry_stream(
     spark: SparkSession,
     landing: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse landed responses once into the flat entry table of ``state_dir``."""

@@ -18,13 +18,12 @@ from pricelab.storage import path_exists
 BATCH = "batch_id"
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed responses as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed responses as a stream; files present together come in one batch unless a limit is given."""
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def batch_writer(folder: str):

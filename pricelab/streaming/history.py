@@ -9,8 +9,9 @@ symbol's current mark, and the mark moves to the latest appended date.
   history at the first start are written once and joined to the stream, so a
   restart does not re-read a history it has already appended to.
 * Each micro-batch's appended rows are first written to a batch folder, then
-  appended to the history, then the batch is marked committed; a replayed
-  batch that is already committed is skipped.
+  appended to the history, then the batch is marked committed.  A replayed
+  batch that is committed is skipped; of one that stopped in between, only
+  rows that the history lacks are appended.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricelab.functions import numeric
 from pricelab.schemas import BAR_COLUMNS
-from pricelab.sources.history import append_history, high_water_marks, read_history
+from pricelab.sources.history import append_history, high_water_marks, missing_rows, read_history
 from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
 from pricelab.storage import path_exists
 from pricelab.streaming.common import BATCH, landing_stream, read_batches, run_available
@@ -85,9 +86,9 @@ _advance = _make_mark_function()
 def initial_marks(spark: SparkSession, target: str, state_dir: str) -> DataFrame:
     """The history's marks when the stream first started, written once and reused."""
     path = f"{state_dir}/initial_marks"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         marks = high_water_marks(read_history(spark, target).select("symbol", "date"))
-        marks.select("symbol", F.unix_date("max_date").alias("initial_mark")).write.parquet(path)
+        marks.select("symbol", F.unix_date("max_date").alias("initial_mark")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -97,8 +98,12 @@ def _committing_writer(spark: SparkSession, target: str, state_dir: str):
         if path_exists(spark, done):
             return
         staged = f"{state_dir}/appended/{BATCH}={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
+        begun = path_exists(spark, f"{staged}/_SUCCESS")
+        if not begun:
+            batch.write.mode("overwrite").parquet(staged)
         rows = spark.read.parquet(staged)
+        if begun:  # an earlier attempt may have appended some of these rows
+            rows = missing_rows(rows, target)
         append_history(rows.select(*BAR_COLUMNS), target)
         spark.range(1).write.mode("overwrite").parquet(done)
 
@@ -110,7 +115,7 @@ def start_history_stream(
     landing: str,
     target: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query that appends new bars to the history ``target``."""
@@ -126,6 +131,8 @@ def start_history_stream(
         "payload_id",
         "pos",
     ).join(marks, "symbol", "left")
+    # Marks only move up, so entries up to the first one can never be appended.
+    rows = rows.where(F.col("initial_mark").isNull() | (F.col("day") > F.col("initial_mark")))
     appended = rows.groupBy("symbol").applyInPandasWithState(
         _advance, _ROWS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

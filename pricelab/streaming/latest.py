@@ -133,7 +133,7 @@ def start_latest_stream(
     spark: SparkSession,
     landing: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query maintaining the latest-indicator table."""

@@ -6,7 +6,9 @@ All payload bodies below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+from pricelab.functions import numeric
 from pricelab.sources import payloads as pl
 from tests.helpers import body, payload_frame, quote
 
@@ -165,3 +167,18 @@ def test_revised_closes_report_the_kept_value(spark):
     assert len(got) == 1
     r = got[0]
     assert (r["n_payloads"], r["n_closes"], r["min_close"], r["max_close"], r["final_close"]) == (3, 2, 10.0, 11.0, 11.0)
+
+
+def test_only_complete_objects_and_decimal_text_pass(spark):
+    """Bodies and numbers that are damaged on purpose."""
+    good = json.dumps(quote("1.5"))
+    odd = '{"Meta Data": "x", "Time Series (Daily)": {"2024-01-02": %s, "2024-01-03": "n/a", "2024-01-04": %s}}' % (good, good)
+    bad = ['{"a": 1}}', '{"a": 1}{"b": 2}', '{"a": 1} junk }', "{'a': 1}", '{"a": 1},{"b": 2}', "[1]", "", '{"a":']
+    rows = [(k, "AAA", "2024-01-05", 200, b) for k, b in enumerate([odd, '{"Time Series (Daily)": "none"}', *bad])]
+    got = {r.payload_id: r for r in pl.parse_payloads(payload_frame(spark, rows)).collect()}
+    assert got[0].accepted and got[0].n_entries == 3
+    assert got[1].is_json and got[1].reason == "no_series"
+    assert {got[k].reason for k in range(2, len(rows))} == {"malformed"}
+    texts = [("NaN",), ("Infinity",), ("1d",), ("1.5f",), ("0x1p3",), ("n/a",), ("",), (None,)]
+    df = spark.createDataFrame([*texts, (" 2.5 ",), ("-3",)], "t string")
+    assert [r.v for r in df.select(numeric("t").alias("v")).collect()] == [None] * len(texts) + [2.5, -3.0]
