@@ -15,7 +15,7 @@ of these it is looked up by its rarest ones alone, as many as the bound needs.
 Widespread passages (licences, menus) are thereby never used to pair texts
 unless they make up most of them.  Each look-up group is first linked to its
 smallest member; only members that stay apart from it are then paired with the
-others.  Every pair is checked on the whole sets.
+others, if their parity bits allow a link.  Every pair is checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ BROADCAST_IDS = 2_000_000
 #: Shingles whose signatures are packed in one go, which bounds a worker's memory.
 BLOCK_SHINGLES = 200_000
 
+#: Names of the 64-bit words of a set's parity bits.
+_PARITY = [f"parity_{k}" for k in range(8)]
+
 _BLOCK = "slot int, sigs binary, docs binary, needs binary, sizes binary, counts binary"
 _KINDS = {"sigs": np.uint64, "docs": np.int64, "needs": np.int32, "sizes": np.int32, "counts": np.int32}
 
@@ -184,10 +187,20 @@ def _shared(blocks: DataFrame, tasks: int, slots: int) -> DataFrame:
     return blocks.repartition(tasks, "slot").mapInPandas(_count(slots), _BLOCK).repartition(tasks, "slot")
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """For each of 512 places, whether an odd number of the set's shingles fall there, as 64-bit words.
+
+    Each shingle in only one of two sets changes one bit, so the sets differ in
+    at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((mix(own) % np.uint64(64 * len(_PARITY))).astype(np.int64), minlength=64 * len(_PARITY)) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc, own in zip(batch["doc_id"], shingle_sets(list(batch["text"])), strict=True):
-            yield pd.DataFrame({"doc_id": [doc], "shingles": [own.tobytes()]})
+            yield pd.DataFrame({"doc_id": [doc], "shingles": [own.tobytes()]} | dict(zip(_PARITY, parity(own)[:, None], strict=True)))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,6 +226,11 @@ def _possible(pairs: DataFrame) -> DataFrame:
     return pairs.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _renamed(entries: DataFrame, side: str) -> DataFrame:
+    """Entries as one side of a pair: ``doc_id`` becomes ``side`` and other columns end in it."""
+    return entries.select([F.col(c).alias(side if c == "doc_id" else f"{c}_{side}") for c in entries.columns])
+
+
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
@@ -245,7 +263,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     suspects = write_table(rare.select("doc_id").distinct(), f"{folder}/suspects")
     picked = F.broadcast(suspects) if suspects.count() <= BROADCAST_IDS else suspects
     sets = write_table(
-        docs.join(picked, "doc_id", "left_semi").mapInPandas(_whole_sets, "doc_id long, shingles binary"), f"{folder}/sets"
+        docs.join(picked, "doc_id", "left_semi").mapInPandas(_whole_sets, ", ".join(["doc_id long, shingles binary", *(f"{c} long" for c in _PARITY)])), f"{folder}/sets"
     )
 
     heads = rare.groupBy("sig").agg(F.min(F.struct("doc_id", "size")).alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -262,10 +280,13 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     main = placed.groupBy("sig").agg(F.min(F.struct("doc_id", "part")).alias("head"), F.min("part").alias("lo"), F.max("part").alias("hi"))
     apart = placed.join(main.where("lo <> hi").select("sig", F.col("head.part").alias("main")), "sig")
-    strays = apart.where("part <> main").select("sig", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("part").alias("part_a"))
-    others = placed.select("sig", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("part").alias("part_b"))
-    sized = F.expr("least(size_a, size_b) * 100 >= greatest(size_a, size_b) * " + str(PERCENT))
-    rest = strays.join(others, "sig").where(F.col("part_a") != F.col("part_b")).where(sized)
+    bits = sets.select("doc_id", *_PARITY)
+    strays = _renamed(apart.where("part <> main").drop("main").join(bits, "doc_id"), "a")
+    others = _renamed(apart.drop("main").join(bits, "doc_id"), "b")
+    sized = F.expr(f"least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {PERCENT}")
+    changed = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _PARITY), F.lit(0))
+    close = changed * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT)
+    rest = strays.join(others, (F.col("sig_a") == F.col("sig_b")) & (F.col("part_a") != F.col("part_b")) & sized & close)
     rest = _possible(rest).join(_possible(stars), ["a", "b"], "left_anti")
     links = links.union(write_table(_checked(rest, sets), f"{folder}/links-1"))
 

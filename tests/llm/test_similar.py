@@ -71,3 +71,13 @@ def test_odd_rows(spark):
     rows = [(None, "a b c"), (None, None), (4, "a b c"), (4, "a b c"), (9, "A b c"), (2, None)]
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in similar_groups(spark.createDataFrame(rows, empty.schema)).collect())
     assert got == [("2", 0, 2), ("4", 1, 4), ("4", 1, 4), ("9", 1, 4), ("None", 0, None), ("None", 1, 4)]
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 150, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        two = np.unique(np.concatenate([one[size // 5 :], rng.integers(0, 1 << 63, size // 4, dtype=np.uint64)]))
+        bits = np.bitwise_count((similar.parity(one) ^ similar.parity(two)).view(np.uint64)).sum()
+        assert bits <= len(np.setxor1d(one, two))
+        assert (similar.parity(one) == similar.parity(one.copy())).all()
