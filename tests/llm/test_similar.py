@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from pricelab.llm import similar
 from pricelab.llm.similar import keep_one_of_each, similar_groups
 
 
