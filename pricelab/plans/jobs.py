@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder holding the input tables as Parquet:
 ``quote_payloads.parquet`` (landed quote responses), ``price_history.parquet``
-(the stored history) and ``tickers.parquet`` (the watch list).  Jobs that must
+(the stored history), ``tickers.parquet`` (the watch list) and
+``run_responses.parquet`` (answers by fetch run).  Jobs that must
 write tables write them under a fresh folder in the cluster's shared
 checkpoint folder and return what they wrote.
 """
@@ -27,9 +28,11 @@ from pricelab.operators.reports import (
     parity_points as parity_points_table,
     residuals as residuals_table,
 )
+from pricelab.operators.signals import indicator_signals as signal_starts
 from pricelab.plans import flows
 from pricelab.plans.single import single_series_model
 from pricelab.schemas import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES
+from pricelab.sources import coverage
 from pricelab.sources import fetch as fetching
 from pricelab.sources import history as hist
 from pricelab.sources import payloads as pl
@@ -208,6 +211,20 @@ def latest_payload_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.latest_payload_per_symbol(_parsed(spark, data_dir))
 
 
+def fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols of the latest fetch run to request again."""
+    return coverage.fetch_retry_list(read_table(spark, data_dir, "run_responses"))
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each watch-list symbol gets, from request to stored history."""
+    tables = flows.ingest(_payloads(spark, data_dir), new_run_dir(spark, "symbol_coverage"))
+    models = flows.model_run(flows.filled_features(tables["bars"])).models
+    return coverage.symbol_coverage(
+        read_table(spark, data_dir, "tickers"), tables["entries"], tables["bars"], models, _history(spark, data_dir)
+    )
+
+
 # Preparation -------------------------------------------------------------
 
 
@@ -274,6 +291,11 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.latest(_features(spark, data_dir).select("symbol", *cols))
 
 
+def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars on which a band, strength or trend signal starts."""
+    return signal_starts(_features(spark, data_dir))
+
+
 # Models ------------------------------------------------------------------
 
 
