@@ -33,6 +33,7 @@ from pricelab.plans import flows
 from pricelab.plans.single import single_series_model
 from pricelab.schemas import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES
 from pricelab.sources import coverage
+from pricelab.sources.compaction import compact_history
 from pricelab.sources import fetch as fetching
 from pricelab.sources import history as hist
 from pricelab.sources import payloads as pl
@@ -96,6 +97,11 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.history_gaps(_bars(spark, data_dir), _history(spark, data_dir))
 
 
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with one row per symbol and day, written as a new table."""
+    return compact_history(_history(spark, data_dir), new_run_dir(spark, "compaction"))["history"]
+
+
 # Indicators --------------------------------------------------------------
 
 
