@@ -64,9 +64,9 @@ def contamination(
             known = known.union(more)
         known = small_side(write_table(known.distinct().withColumn("known", F.lit(True)), f"{folder}/runs"))
         runs = F.concat(*[_runs(k, k, lambda i, w: F.xxhash64(w)) for k in probes])
-        seen = scanned.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", *TEXT_KEY, F.size("words").alias("n_words"), F.explode_outer(runs).alias("run")
-        )
+        # Rows are numbered before their runs are spread out, so that each stays one row.
+        numbered = scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *TEXT_KEY, F.size("words").alias("n_words"), runs.alias("runs"))
+        seen = numbered.select("row", "doc_id", *TEXT_KEY, "n_words", F.explode_outer("runs").alias("run"))
         scanned = (
             seen.join(known, "run", "left")
             .groupBy("row", "doc_id", *TEXT_KEY, "n_words")
