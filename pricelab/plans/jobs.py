@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators import indicators as ind
 from pricelab.operators import prepare as prep
+from pricelab.operators.backtest import forecast_errors, monthly_forecasts
 from pricelab.operators.layout import chronological
 from pricelab.operators.model import (
     coefficients,
@@ -33,10 +34,11 @@ from pricelab.plans import flows
 from pricelab.plans.single import single_series_model
 from pricelab.schemas import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES
 from pricelab.sources import coverage
-from pricelab.sources.compaction import compact_history
+from pricelab.sources.compaction import compact_history, compacted
 from pricelab.sources import fetch as fetching
 from pricelab.sources import history as hist
 from pricelab.sources import payloads as pl
+from pricelab.sources.repair import repair_history
 from pricelab.storage import new_run_dir, write_table
 
 
@@ -102,6 +104,12 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_history(_history(spark, data_dir), new_run_dir(spark, "compaction"))["history"]
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with gaps filled and outdated values replaced, and what changed; written as a new table."""
+    out = new_run_dir(spark, "repair")
+    return repair_history(_history(spark, data_dir), _bars(spark, data_dir), out)["changes"]
+
+
 # Indicators --------------------------------------------------------------
 
 
@@ -347,6 +355,12 @@ def leak_free_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.leak_free_summary(_bars(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of next-close forecasts refitted every month on the past; the forecasts are written."""
+    forecasts = monthly_forecasts(compacted(_history(spark, data_dir)))
+    return forecast_errors(write_table(forecasts, f"{new_run_dir(spark, 'backtest')}/forecasts"))
+
+
 # Whole flows -------------------------------------------------------------
 
 
