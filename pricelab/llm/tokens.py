@@ -49,18 +49,24 @@ class WordTokens:
     def _clear(self) -> None:
         self._marks: dict[str, np.ndarray] = {"": np.zeros(0, dtype=np.uint32)}
         self._keys = np.zeros(0, dtype=np.uint64)
-        self._at = np.zeros((0, 2), dtype=np.int64)
+        self._first = np.zeros(0, dtype=np.int64)
+        self._size = np.zeros(0, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
 
     def _insert(self, keys: np.ndarray, ids: list[np.ndarray]) -> None:
         """Remember the ids of words that are not known yet, given by hash."""
         order = np.argsort(keys, kind="stable")
         lengths = np.array([len(i) for i in ids], dtype=np.int64)
-        at = np.stack([len(self._ids) + np.cumsum(lengths) - lengths, lengths], axis=1)
+        first = len(self._ids) + np.cumsum(lengths) - lengths
         self._ids = np.concatenate([self._ids, *ids])
         place = np.searchsorted(self._keys, keys[order])
-        self._keys = np.insert(self._keys, place, keys[order])
-        self._at = np.insert(self._at, place, at[order], axis=0)
+        new = np.zeros(len(self._keys) + len(keys), dtype=bool)
+        new[place + np.arange(len(keys))] = True
+        old = np.flatnonzero(~new)
+        for name, values in (("_keys", keys), ("_first", first), ("_size", lengths)):
+            merged = np.empty(len(new), dtype=values.dtype)
+            merged[old], merged[new] = getattr(self, name), values[order]
+            setattr(self, name, merged)
 
     def _unknown(self, keys: np.ndarray) -> np.ndarray:
         if not len(self._keys):
@@ -86,8 +92,9 @@ class WordTokens:
             self._marks[mark] = np.array(self._tokenizer.encode(mark, add_special_tokens=False).ids, dtype=np.uint32)
         marked, whole = np.flatnonzero(split & rest), np.flatnonzero(~split & rest)
         if len(marked):
-            found = self._at[np.searchsorted(self._keys, words_in([" ".join(cores[k] for k in marked)])[3])]
-            ids = [np.concatenate([self._ids[a : a + n], self._marks[words[k][len(cores[k]) :]]]) for k, (a, n) in zip(marked, found.tolist(), strict=True)]
+            found = np.searchsorted(self._keys, words_in([" ".join(cores[k] for k in marked)])[3])
+            spans = zip(marked, self._first[found].tolist(), self._size[found].tolist(), strict=True)
+            ids = [np.concatenate([self._ids[a : a + n], self._marks[words[k][len(cores[k]) :]]]) for k, a, n in spans]
             self._insert(keys[marked], ids)
         if len(whole):
             encoded = self._tokenizer.encode_batch_fast([words[k] for k in whole], add_special_tokens=False)
@@ -102,9 +109,10 @@ class WordTokens:
         if len(new):
             words = [word.lower() if word.isascii() else word for word in (data[starts[k] : stops[k]].decode("utf-8", "replace") for k in first[new])]
             self._learn(words, keys[new])
-        found = self._at[np.searchsorted(self._keys, keys)][which]
-        before = np.concatenate([[0], np.cumsum(found[:, 1])])
-        flat = np.arange(before[-1]) + np.repeat(found[:, 0] - before[:-1], found[:, 1])
+        found = np.searchsorted(self._keys, keys)[which]
+        sizes = self._size[found]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        flat = np.arange(before[-1]) + np.repeat(self._first[found] - before[:-1], sizes)
         return self._ids[flat], before[at]
 
     def encode(self, texts: list[str | None]):
