@@ -3,15 +3,15 @@
 Vectors are scaled and given one more component so that the largest inner
 product is the smallest distance on the unit sphere.  Centroids are fitted on a
 bounded sample; every vector joins the lists of all centroids about as near as
-its nearest.  A graph over the centroids, held in memory, finds the lists near
-a query, and those much farther than the nearest are pruned.  Lists are cut
-into parts of bounded size, and queries of one list too, so no list or cluster
-of equal vectors falls to one task.
+its nearest.  A query is compared with all centroids and reads every list that
+is not much farther than the nearest; how many these are depends on the data
+alone, so recall holds as the table grows.  Lists are cut into parts of bounded
+size, and queries of one list too, so no list or cluster of equal vectors falls
+to one task.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,16 +28,16 @@ LIST_SIZE = 400
 MOST_LISTS = 2_000
 #: A vector joins lists up to this many times as far as its nearest centroid, at most COPIES of them.
 BOUNDARY, COPIES = 1.1, 4
-#: A query looks into lists up to this many times as far as the nearest, at most LISTS of them.
-PRUNE, LISTS = 1.25, 48
+#: A query looks into all lists up to this many times as far as the nearest.
+PRUNE = 1.25
 #: Vectors and queries that meet in one group, about.
 PART, BLOCK = 2_000, 1_000
 
 
 class Centroids:
-    """Unit centroids with a graph of their nearest neighbours and a few random links."""
+    """Unit centroids of the posting lists."""
 
-    def __init__(self, sample: np.ndarray, count: int, seed: int = 1, links: int = 24):
+    def __init__(self, sample: np.ndarray, count: int, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.points = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)]
         for _ in range(12):
@@ -46,8 +46,7 @@ class Centroids:
             np.add.at(total, near, sample)
             size = np.linalg.norm(total, axis=1, keepdims=True)
             self.points = np.where(size > 0, total / np.maximum(size, 1e-12), self.points)
-        order = np.argsort(-(self.points @ self.points.T), axis=1)[:, 1 : links + 1]
-        self.graph = np.hstack([order, rng.integers(0, len(self.points), (len(self.points), 4))])
+        self.usual = float(np.median(self.distance((sample @ self.points.T).max(axis=1))))
 
     @staticmethod
     def distance(products: np.ndarray) -> np.ndarray:
@@ -61,31 +60,14 @@ class Centroids:
         row, k = np.nonzero(own <= BOUNDARY * own[:, :1])
         return row, order[row, k]
 
-    def search(self, query: np.ndarray, most: int) -> list[int]:
-        """Lists near a query, nearest first: best-first search of the graph, then pruning by distance ratio."""
-        seen = np.zeros(len(self.points), dtype=bool)
-        start = np.unique(np.linspace(0, len(self.points) - 1, 8).astype(int))
-        seen[start] = True
-        far = self.distance(self.points[start] @ query)
-        open_ = [(float(d), int(k)) for d, k in zip(far, start, strict=True)]
-        heapq.heapify(open_)
-        found = [(-d, k) for d, k in open_]
-        heapq.heapify(found)
-        while open_:
-            d, k = heapq.heappop(open_)
-            if len(found) >= most and d > -found[0][0]:
-                break
-            near = self.graph[k][~seen[self.graph[k]]]
-            near = np.unique(near)
-            seen[near] = True
-            for e, j in zip(self.distance(self.points[near] @ query).tolist(), near.tolist(), strict=True):
-                if len(found) < most or e < -found[0][0]:
-                    heapq.heappush(open_, (e, j))
-                    heapq.heappush(found, (-e, j))
-                    if len(found) > most:
-                        heapq.heappop(found)
-        ranked = sorted((-d, k) for d, k in found)
-        return [k for d, k in ranked if d <= PRUNE * ranked[0][0]]
+    def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and lists: every list up to PRUNE times as far from a query as its nearest, however many they are.
+
+        A query that lies on a centroid counts as far from it as vectors usually
+        are, else it would read that list alone.
+        """
+        far = self.distance(queries @ self.points.T)
+        return np.nonzero(far <= PRUNE * np.maximum(far.min(axis=1, keepdims=True), self.usual))
 
 
 def _unit(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -102,9 +84,7 @@ def _assign(index: Centroids, longest: float, queries: bool):
             vectors = np.stack(batch["vector"].to_numpy()).astype(float)
             if queries:
                 unit = np.hstack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros((len(vectors), 1))])
-                found = [index.search(q, LISTS) for q in unit]
-                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                lists = np.concatenate(found)
+                row, lists = index.near(unit)
             else:
                 row, lists = index.lists_of(_unit(vectors, longest))
             for a in range(0, len(row), 20_000):

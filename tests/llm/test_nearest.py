@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricelab.llm.nearest import nearest
+from pricelab.llm.nearest import Centroids, nearest
 
 
 def test_recall_order_and_ties(spark):
@@ -33,3 +33,18 @@ def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id) for r in nearest(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert nearest(df.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_recall_holds_with_two_thousand_lists():
+    rng = np.random.default_rng(5)
+    made = rng.normal(size=(60_000, 64))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    index = Centroids(made[:20_000], 2_000)
+    queries = made[-100:]
+    best = np.argsort(-(queries @ made.T), axis=1)[:, 1:21]
+    read = np.zeros((len(queries), 2_000), dtype=bool)
+    read[index.near(queries)] = True
+    row, lists = index.lists_of(made[best.ravel()])
+    found = np.zeros(best.size, dtype=bool)
+    np.logical_or.at(found, row, read[row // 20, lists])
+    assert found.mean() > 0.95
