@@ -28,7 +28,11 @@ _OF = {c: k + 1 for k, c in enumerate(_LETTERS)}
 _LETTER = r"[^\W_]|[@$!|€£]"
 #: Three or more single characters with a mark or space between each two.
 SPACED = re.compile(rf"(?<![^\s]){'(?:' + _LETTER + ')'}(?:[ ._*-]{'(?:' + _LETTER + ')'}){{2,}}(?![^\W_])")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(€£]+[^\W\d_]|^[0-9@$!|+(€£]+[^\W\d_]{2}|([^\W\d_])\1\1")
+_STAND_IN = re.compile(r"[0-9@$!|+(€£]")
+_LETTER_OR_SIGN = re.compile(r"[^\W\d_]|[@$]")
+_REPEATED = re.compile(r"([^\W\d_])\1\1")
+#: Marks that close or quote a word and stand for no letter.
+_CLOSING, _OPENING = ".,;:?\"')]}»”’…", "\"'[{«“‘"
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,51 +60,64 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def _options(char: str, repeats: int) -> list[str]:
-    """What a run of one character may stand for."""
-    if char in _OF:
-        return [char] if repeats == 1 else [char, char * 2]
-    letters = STANDS_FOR.get(char, "")
-    return [c * n for c in letters for n in range(1, min(repeats, 2) + 1)] or [""]
+def _options(char: str, repeats: int, pairs: bool) -> list[str]:
+    """What a run of one character may stand for; with ``pairs``, two characters are two letters."""
+    letters = char if char in _OF else STANDS_FOR.get(char, "")
+    return [c * n for c in letters for n in range(2 if pairs and repeats == 2 else 1, min(repeats, 2) + 1)] or [""]
 
 
-def restore(token: str, model: np.ndarray) -> str:
+def restore(token: str, model: np.ndarray, pairs: bool = False) -> str:
     """The likeliest word behind a token in lower case: a Viterbi search of the lattice of its readings.
 
-    Marks other than letters' stand-ins are dropped; those at either end may be either.
+    Marks other than letters' stand-ins are dropped; those at either end may be
+    either.
     """
     runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", token, re.DOTALL)]
     gain = float(np.log(len(_LETTERS)))  # else shorter readings would always win
-    states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    chance = memoryview(model)
+    # Words are kept as chains of their pieces, so that long tokens take linear time.
+    states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for place, (char, repeats) in enumerate(runs):
-        options = _options(char, repeats)
+        options = _options(char, repeats, pairs)
         if place in (0, len(runs) - 1) and char in "!|+(":
             options = [*options, ""]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, word) in states.items():
             for option in options:
                 x, y, total = a, b, score
                 for c in option:
-                    total += float(model[x, y, _OF[c]]) + gain
-                    x, y = y, _OF[c]
+                    z = _OF.get(c, 0)
+                    total += chance[x, y, z] + (gain if z else 0)
+                    x, y = y, z
                 if (x, y) not in after or total > after[x, y][0]:
-                    after[x, y] = (total, word + option)
+                    after[x, y] = (total, (word, option) if option else word)
         states = after
-    return max((score + float(model[a, b, 0]), word) for (a, b), (score, word) in states.items())[1]
+    word = max(((score + chance[a, b, 0], word) for (a, b), (score, word) in states.items()), key=lambda s: s[0])[1]
+    out = []
+    while word:
+        word, piece = word
+        out.append(piece)
+    return "".join(reversed(out))
 
 
 class Restorer:
     """Restores tokens and remembers them, as the same disguises recur."""
 
     def __init__(self, model: np.ndarray):
-        self._restore = lru_cache(maxsize=100_000)(lambda token: restore(token, model))
+        self._remembered = lru_cache(maxsize=100_000)(lambda token, pairs: restore(token, model, pairs=pairs))
 
-    def hidden_word(self, token: str) -> str | None:
-        """The word behind a disguised token of at most 40 characters; longer ones are no words."""
-        return self._restore(token) if len(token) <= 40 and _DISGUISED.search(token) else None
+    def hidden_word(self, token: str, pairs: bool = False) -> str | None:
+        """The word behind a token that holds stand-ins beside letters, or a letter three times running.
+
+        With ``pairs``, characters that stand twice are read as two letters.
+        """
+        token = token.rstrip(_CLOSING).lstrip(_OPENING)
+        if not (_STAND_IN.search(token.rstrip("!")) and _LETTER_OR_SIGN.search(token) or _REPEATED.search(token)):
+            return None
+        return self._remembered(token, pairs) if len(token) <= 40 else None
 
     def spaced_words(self, text: str) -> Iterator[str]:
-        """Words whose letters are set apart, each also without its outer letters, which may be words of their own."""
+        """Words whose letters are set apart."""
         for found in SPACED.finditer(text):
             if len(found[0]) <= 80:
-                yield self._restore(re.sub(r"[ ._*-]", "", found[0]))
+                yield self._remembered(re.sub(r"[ ._*-]", "", found[0]), False)

@@ -25,11 +25,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _features(token: str, restorer: Restorer) -> set[str]:
-    """Words of a token, the word it may hide, and their beginnings of 4 to 7 letters."""
+    """Words of a token, the words it may hide, and their beginnings of 4 to 7 letters."""
     words = _WORD.findall(token)
     hidden = restorer.hidden_word(token)
     if hidden:
-        words.append(hidden)
+        words += [hidden, restorer.hidden_word(token, pairs=True)]
     return {f for w in words for f in (w, *("^" + w[:k] for k in (4, 5, 6, 7) if len(w) > k))}
 
 
