@@ -33,6 +33,10 @@ _LETTER_OR_SIGN = re.compile(r"[^\W\d_]|[@$]")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 #: Marks that close or quote a word and stand for no letter.
 _CLOSING, _OPENING = ".,;:?\"')]}»”’…", "\"'[{«“‘"
+#: Words of other divisions of a run count if these are at most so much less likely (natural logarithm).
+MARGIN = 4.0
+#: Letters of the longest word looked for in a run; longer runs are divided.
+LONGEST = 40
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,11 +70,17 @@ def _options(char: str, repeats: int, pairs: bool) -> list[str]:
     return [c * n for c in letters for n in range(2 if pairs and repeats == 2 else 1, min(repeats, 2) + 1)] or [""]
 
 
-def restore(token: str, model: np.ndarray, pairs: bool = False) -> str:
+def _divided(options: list[str], last: bool) -> list[str]:
+    """The same readings with a word break inside a doubled letter or after it."""
+    options = options + [f"{o[0]} {o[0]}" for o in options if len(o) == 2]
+    return options if last else options + [o + " " for o in options if o]
+
+
+def restore(token: str, model: np.ndarray, breaks: bool = False, pairs: bool = False) -> str:
     """The likeliest word behind a token in lower case: a Viterbi search of the lattice of its readings.
 
     Marks other than letters' stand-ins are dropped; those at either end may be
-    either.
+    either.  With ``breaks`` the token may be several words, set apart by spaces.
     """
     runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", token, re.DOTALL)]
     gain = float(np.log(len(_LETTERS)))  # else shorter readings would always win
@@ -79,6 +89,8 @@ def restore(token: str, model: np.ndarray, pairs: bool = False) -> str:
     states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for place, (char, repeats) in enumerate(runs):
         options = _options(char, repeats, pairs)
+        if breaks:
+            options = _divided(options, place == len(runs) - 1)
         if place in (0, len(runs) - 1) and char in "!|+(":
             options = [*options, ""]
         after: dict[tuple[int, int], tuple[float, tuple]] = {}
@@ -100,10 +112,38 @@ def restore(token: str, model: np.ndarray, pairs: bool = False) -> str:
     return "".join(reversed(out))
 
 
+def divide(letters: str, model: np.ndarray) -> list[str]:
+    """Words of the likeliest division of ``letters``, and of others almost as likely, in order of place."""
+    n = len(letters)
+    at = np.array([0, 0, *(_OF.get(c, 0) for c in letters)])
+    inside = np.concatenate([[0.0], np.cumsum(model[at[:-2], at[1:-1], at[2:]], dtype=float)])
+    first = model[at[1:-1], 0, at[2:]].astype(float)
+    second = np.append(model[0, at[2:-1], at[3:]], 0.0).astype(float)
+    end = model[at[1:-1], at[2:], 0].astype(float)
+    alone = model[0, at[2:], 0].astype(float)
+
+    def words_from(i: int) -> np.ndarray:
+        """Log probability of the words that start at ``i``, by length from 1."""
+        stop = min(n, i + LONGEST)
+        rest = first[i] + second[i] + inside[i + 2 : stop + 1] - inside[min(i + 2, n)] + end[i + 1 : stop]
+        return np.append(first[i] + alone[i], rest)
+
+    spans = [words_from(i) for i in range(n)]
+    before, after = np.full(n + 1, -np.inf), np.zeros(n + 1)
+    before[0] = 0.0
+    for i, own in enumerate(spans):
+        reach = slice(i + 1, i + 1 + len(own))
+        before[reach] = np.maximum(before[reach], before[i] + own)
+    for i in range(n - 1, -1, -1):
+        after[i] = (spans[i] + after[i + 1 : i + 1 + len(spans[i])]).max()
+    return [letters[i : i + 1 + k] for i, own in enumerate(spans) for k in np.flatnonzero(before[i] + own + after[i + 1 : i + 1 + len(own)] >= after[0] - MARGIN)]
+
+
 class Restorer:
     """Restores tokens and remembers them, as the same disguises recur."""
 
     def __init__(self, model: np.ndarray):
+        self._model = model
         self._remembered = lru_cache(maxsize=100_000)(lambda token, pairs: restore(token, model, pairs=pairs))
 
     def hidden_word(self, token: str, pairs: bool = False) -> str | None:
@@ -114,10 +154,15 @@ class Restorer:
         token = token.rstrip(_CLOSING).lstrip(_OPENING)
         if not (_STAND_IN.search(token.rstrip("!")) and _LETTER_OR_SIGN.search(token) or _REPEATED.search(token)):
             return None
-        return self._remembered(token, pairs) if len(token) <= 40 else None
+        return self._remembered(token, pairs) if len(token) <= LONGEST else restore(token, self._model, pairs=pairs)
 
     def spaced_words(self, text: str) -> Iterator[str]:
-        """Words whose letters are set apart."""
+        """Words whose letters are set apart.  Where one ends and the next starts is found with the character model.
+
+        Rows of bare numbers are no words.
+        """
         for found in SPACED.finditer(text):
-            if len(found[0]) <= 80:
-                yield self._remembered(re.sub(r"[ ._*-]", "", found[0]), False)
+            if not _LETTER_OR_SIGN.search(found[0]):
+                continue
+            letters = restore(re.sub(r"[ ._*-]", "", found[0]), self._model, breaks=True).replace(" ", "")
+            yield from dict.fromkeys(divide(letters, self._model))
