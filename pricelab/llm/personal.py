@@ -34,6 +34,8 @@ TRUSTED = 0.75
 STEPS = 3
 #: Characters before a match in which its two words of context are looked for.
 CONTEXT_CHARS = 80
+#: So many matches of one kind, with what separates them, fill these characters: the shortest take three.
+_MATCHES_BEFORE = 27
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -65,7 +67,8 @@ def _valid() -> Column:
 def _discovered(mentions: DataFrame, folder: str) -> DataFrame:
     """Identifiers that trusted patterns lead to, from mentions (kind, hit, before)."""
     words = F.regexp_extract("before", r"(\S+\s+\S+\s*)$", 1)
-    pattern = F.regexp_replace(F.regexp_replace(F.lower(words), "[0-9]", "0"), r"\s+", " ")
+    # Identifiers in the context differ from record to record, so each counts as the same word.
+    pattern = F.regexp_replace(F.regexp_replace(F.lower(words), r"[^\s0-9@]*+[0-9@]\S*+", "0"), r"\s+", " ")
     edges = mentions.select(pattern.alias("pattern"), F.col("hit").alias("instance"), (F.col("kind") != CONTEXT).cast("int").alias("seed"))
     edges = edges.where("pattern <> ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     useful = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds"), F.count("*").alias("size")).where(f"seeds >= {LEAST_SEEDS} AND size > seeds")
@@ -97,7 +100,10 @@ def personal_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
     in_text = Window.partitionBy(*TEXT_KEY, "kind").orderBy("place")
     ends = F.sum(F.col("gap") + F.length("hit")).over(in_text)
     rank = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")).cast("int")
-    placed = marked.withColumn("end", ends).where(_valid())
+    # The text before a match goes on past earlier matches of its kind.
+    earlier = F.collect_list(F.right(F.concat("before", "hit"), F.lit(CONTEXT_CHARS))).over(in_text.rowsBetween(-_MATCHES_BEFORE, -1))
+    before = F.right(F.concat(F.array_join(earlier, ""), F.col("before")), F.lit(CONTEXT_CHARS))
+    placed = marked.select("*", ends.alias("end"), before.alias("__before")).drop("before").withColumnRenamed("__before", "before").where(_valid())
     placed = write_table(
         placed.select(*TEXT_KEY, (F.col("end") - F.length("hit")).alias("start"), rank.alias("rank"), "kind", "end", "hit", "before"), f"{folder}/placed"
     )

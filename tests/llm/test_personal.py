@@ -61,6 +61,15 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert found[14] == "also known: [context]."
 
 
+def test_context_goes_on_past_earlier_identifiers(spark):
+    texts = [f"account ab-{1000 + k} code u{k}@mail.example" for k in range(12)]
+    texts += ["account qr-5521 code zx-9981", "1 22 333 4444 account qr-5522 code zx-9982", "parcel code zx-7777"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in mask_personal(df).collect()}
+    assert found[12].endswith(" code [context]") and found[13].endswith(" code [context]")
+    assert found[14] == texts[14]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, None, "x"), (2, "call +1 (443) 555-0174 now", "y"), (2, "call +1 (443) 555-0174 now", "y"), (None, "", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
