@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,8 @@ _OTHER = ["nav", "header", "footer", "aside", "form", "menu", *(f'{tag} class="{
     "ad", "ads", "advert", "advertisement", "sponsored", "banner", "promo", "menu", "nav", "navbar", "navigation", "breadcrumb", "sidebar", "widget", "header",
     "footer", "masthead", "copyright", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search",
     "share", "social", "related", "recommended", "comments", "comment", "replies", "reply", "respond", "discussion", "tags", "pagination"))]
+#: Class names that say nothing of what an element holds.
+_NEUTRAL = "row col grid flex inner outer wrap wrapper container box item block layout css sm md lg xl mt mb px py w h full auto center left right dark light text font bold theme js module component region slot".split()
 #: Private-use characters that mark a made-up block as other text or main text.
 _MARK = "\ue000\ue001"
 
@@ -36,25 +39,36 @@ def _hash(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    """Signed hashes of all parts of a tag path; a part that recurs counts by the logarithm of its number."""
+    out = np.zeros(PATH, dtype=np.float32)
+    for part, n in Counter(path).items():
+        h, weight = _hash(part), 1 + np.log(n)
+        out[h % PATH] += weight if h & 0x10000 else -weight
+        out[(h >> 17) % PATH] += weight if h & 0x8000 else -weight
+    return out
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row a block: signed hashes of path parts and of words, length, links, marks and place."""
     out = np.zeros((len(blocks), _INPUT), dtype=np.float32)
+    paths: dict[tuple[str, ...], np.ndarray] = {}
     for k, block in enumerate(blocks):
-        for part in block.path[-24:]:
-            h = _hash(part)
-            out[k, h % PATH] += 1 if h & 0x10000 else -1
-            out[k, (h >> 17) % PATH] += 1 if h & 0x8000 else -1
-        words = block.text.split(" ", 40)[:40]
-        for word in words:
-            h = _hash(word)
-            out[k, PATH + h % WORDS] += (1 if h & 0x10000 else -1) / len(words)
+        if block.path not in paths:
+            paths[block.path] = _path_vector(block.path)
+        out[k, :PATH] = paths[block.path]
+        h = np.fromiter(map(_hash, block.text.split(" ")), dtype=np.int64)
+        out[k, PATH : PATH + WORDS] = np.bincount(h % WORDS, np.where(h & 0x10000, 1, -1), WORDS) / len(h)
         size = len(block.text)
         out[k, -6:] = np.log1p(size) / 6, block.linked / size, min(1.0, 10 * (block.text.count(".") + block.text.count(",")) / size), k / len(blocks), block.text[-1] in ".!?", 1
     return out
 
 
-def training_pages(count: int, seed: int = 7) -> Iterator[tuple[list[Block], np.ndarray]]:
-    """Made-up pages with the label of every block, 1 for main text."""
+def training_pages(count: int, seed: int = 7, nested: float = 0.3) -> Iterator[tuple[list[Block], np.ndarray]]:
+    """Made-up pages with the label of every block, 1 for main text.
+
+    A share ``nested`` of them has many elements with many class names inside each part.
+    """
     rng = random.Random(seed)
 
     def words(n: int) -> str:
@@ -71,9 +85,12 @@ def training_pages(count: int, seed: int = 7) -> Iterator[tuple[list[Block], np.
             n = rng.choice([1, 3, 8, 30, 90]) if label or rng.random() < 0.35 else rng.randrange(1, 9)
             shape = rng.choice(["<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<li>{}</li>", "<div>{}</div>", "<blockquote>{}</blockquote>"] if label else ["<p>{}</p>", '<li><a href="/x">{}</a></li>', '<a href="#">{}</a>', "<div>{}</div>", "{}"])
             out.append(shape.format(mark + words(n)))
-        return f"<{tag}>{''.join(out)}</{tag.split()[0]}>"
+        depth = rng.randrange(4, 16) if deep else 0
+        inner = "".join(f'<div class="{" ".join(rng.choices(_NEUTRAL, k=rng.randrange(1, 8)))}">' for _ in range(depth))
+        return f"<{tag}>{inner}{''.join(out)}{'</div>' * depth}</{tag.split()[0]}>"
 
     for _ in range(count):
+        deep = rng.random() < nested
         before = [part(rng.choice(_OTHER), 0, False) for _ in range(rng.randrange(0, 5))]
         after = [part(rng.choice(_OTHER), 0, rng.random() < 0.3) for _ in range(rng.randrange(0, 5))]
         main = part(rng.choice(_CONTENT), 1, True)

@@ -31,6 +31,21 @@ def test_unseen_layouts_are_labelled_right():
     assert np.mean(np.concatenate([(f >= 0.5) == y for f, (_, y) in zip(found, pages, strict=True)])) > 0.97
 
 
+def test_deeply_nested_pages_are_labelled_right():
+    pages = list(training_pages(200, seed=98, nested=1.0))
+    found = trained_labeller().label([block_vectors(b) for b, _ in pages])
+    assert np.mean(np.concatenate([(f >= 0.5) == y for f, (_, y) in zip(found, pages, strict=True)])) > 0.95
+
+
+def test_all_of_a_block_counts():
+    words = "word " * 60
+    one, other = page_blocks(f"<p>{words}end</p><p>{words}start</p>")
+    assert (block_vectors([one]) != block_vectors([other])).any()
+    inner = '<div class="a b c d e f">' * 10
+    pair = [page_blocks(f"<{tag}>{inner}text")[0] for tag in ("article", "footer")]
+    assert (block_vectors(pair[:1]) != block_vectors(pair[1:])).any()
+
+
 def test_main_text_of_rows(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (None, "v", "", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
