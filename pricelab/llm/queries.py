@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm import decontaminate, extract, language, nearest, packing, personal, quality, similar, tokenfile, tokens, toxicity
+from pricelab.llm import archive, decontaminate, divergence, extract, language, nearest, negatives, packing, personal, quality, similar, tokenfile, tokens, toxicity
 from pricelab.storage import new_run_dir
 
 
@@ -91,3 +91,35 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.divergence(_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for the 5 nearest positives of every fiftieth vector.
+
+    Components become whole numbers of 256ths, so that products are exact.  Every
+    seventh label is moved on by one, which gives close vectors different labels.
+    """
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id",
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+    )
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to an archive and report what reading it back gives."""
+    folder = new_run_dir(spark, "archive")
+    archive.write_archive(_table(spark, data_dir, "pages"), folder)
+    return archive.read_archive(spark, folder).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
