@@ -27,7 +27,7 @@ _CONTENT = ["article", "main", "article", 'div class="content"', 'div class="art
 _OTHER = ["nav", "header", "footer", "aside", "form", "menu", *(f'{tag} class="{word}"' for tag in ("div", "section", "ul", "div") for word in (
     "ad", "ads", "advert", "advertisement", "sponsored", "banner", "promo", "menu", "nav", "navbar", "navigation", "breadcrumb", "sidebar", "widget", "header",
     "footer", "masthead", "copyright", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search",
-    "share", "social", "related", "recommended", "comments", "comment", "replies", "reply", "respond", "discussion", "tags", "pagination"))]
+    "share", "social", "related", "recommended", "comments", "comment", "replies", "reply", "respond", "discussion", "tags", "pagination"))]
 #: Class names that say nothing of what an element holds.
 _NEUTRAL = "row col grid flex inner outer wrap wrapper container box item block layout css sm md lg xl mt mb px py w h full auto center left right dark light text font bold theme js module component region slot".split()
 #: Private-use characters that mark a made-up block as other text or main text.

@@ -24,7 +24,7 @@ def bars_of(spark, rows):
 def test_repair_fills_and_corrects(spark, scratch):
     stored = bars_of(spark, [
         ("A", DAY[0], 1.0, 1.0), ("A", DAY[1], 2.0, None), ("A", DAY[2], 3.0, 3.0), ("A", DAY[2], 3.0, 3.0), ("A", DAY[5], 6.0, 6.0), ("a", DAY[0], 9.0, 9.0), ("A", None, 5.0, 5.0),
-    ])
+    ])
     bars = bars_of(spark, [("A", DAY[0], 1.0, None), ("A", DAY[1], None, 2.0), ("A", DAY[2], 4.0, 3.0), ("A", DAY[3], 4.0, 4.0), ("A", DAY[6], None, None), ("B", DAY[0], 1.0, 1.0)])
     tables = repair_history(stored, bars, f"{scratch}/one")
     got = {(r.symbol, r.date): (r.close, r.volume, r.change) for r in tables["changes"].collect()}
