@@ -16,14 +16,12 @@ def chronological(df: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     return df.orderBy(*keys, "date")
 
 
-def layout(df: DataFrame, n: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
-    """Spread rows over partitions, newest date first within each partition.
+def layout(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Spread rows evenly over partitions, newest date first within each value of ``by``.
 
-    With ``by`` the rows are hash partitioned on those columns; without, round
-    robin.  ``n=None`` leaves the partition count to adaptive execution.
+    Rows with equal ``by`` come together unless they are too many for one
+    partition; adaptive execution joins small partitions and splits large ones.
+    Without ``by`` rows are dealt round robin.
     """
-    if by:
-        spread = df.repartition(n, *by) if n else df.repartition(*by)
-    else:
-        spread = df.repartition(n) if n else df
-    return spread.sortWithinPartitions(F.desc("date"))
+    spread = df.hint("rebalance", *map(F.col, by))
+    return spread.sortWithinPartitions(*by, F.desc("date"))

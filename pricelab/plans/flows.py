@@ -42,7 +42,8 @@ from pricelab.operators.reports import (
     residuals,
 )
 from pricelab.schemas import BAR_COLUMNS, FEATURES, KEYS
-from pricelab.sources.history import load_incremental, read_history
+from pricelab.sources.compaction import compact_history
+from pricelab.sources.history import high_water_marks, load_incremental, read_history, version_changes
 from pricelab.sources.payloads import (
     bars_from_entries,
     entries_from_flat,
@@ -50,6 +51,8 @@ from pricelab.sources.payloads import (
     parse_payloads,
     rejects_from_flat,
 )
+from pricelab.sources.repair import repair_history
+from pricelab.sources.versions import read_version
 from pricelab.storage import new_run_dir, path_exists, write_table
 
 
@@ -172,21 +175,16 @@ def daily_run(
 ) -> dict[str, DataFrame]:
     """The scheduled run: ingest, features, models, reports, then the history append.
 
-    The history is read before the modelling starts, so an unreadable history
-    stops the run before any append.  Returns every table plus ``summary``:
+    The marks of the history are read before the modelling starts, so an
+    unreadable history stops the run before any append.  Returns every table plus ``summary``:
     ``(symbol, n_bars, n_appended, has_model, rmse, r2)`` per symbol of the bars.
     """
     spark = payloads.sparkSession
     if path_exists(spark, history_target):  # a first run creates it
-        read_history(spark, history_target).schema  # fails fast when the history is unreadable
+        write_table(high_water_marks(read_history(spark, history_target)), f"{out_dir}/marks_before")
     tables = payload_to_features(payloads, out_dir)
     tables.update(features_to_reports(tables["filled_features"], out_dir))
-    appended = load_incremental(
-        tables["bars"].select(*BAR_COLUMNS),
-        history_target,
-        n_batches=n_batches,
-        staging=f"{out_dir}/appended",
-    )
+    appended = load_incremental(tables["bars"].select(*BAR_COLUMNS), history_target, n_batches)
     tables["appended"] = appended
     bars = tables["bars"].groupBy(*KEYS).agg(F.count(F.lit(1)).cast("int").alias("n_bars"))
     added = appended.groupBy(*KEYS).agg(F.count(F.lit(1)).cast("int").alias("n_appended"))
@@ -206,3 +204,19 @@ def daily_run(
     )
     tables["summary"] = write_table(summary, f"{out_dir}/summary")
     return tables
+
+
+def maintain_history(bars: DataFrame, target: str) -> DataFrame:
+    """Load new bars, compact and repair the stored history, and tell what each step changed.
+
+    Every step publishes a version of its own; earlier ones stay readable.  One
+    row per ``version`` and symbol whose stored rows changed, see ``version_changes``.
+    """
+    spark = bars.sparkSession
+    start = read_version(spark, target).number
+    load_incremental(bars, target)
+    compact_history(spark, target)
+    repair_history(bars, target)
+    steps = [F.lit(n).alias("version") for n in range(start + 1, start + 4)]
+    changes = [version_changes(spark, target, start + k).select(number, "*") for k, number in enumerate(steps, 1)]
+    return changes[0].unionByName(changes[1]).unionByName(changes[2])

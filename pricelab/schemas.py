@@ -55,6 +55,8 @@ BAR_SCHEMA = StructType(
     ]
 )
 
+BAR_DDL = "symbol string, date date, close double, volume double, year int, month int, day int"
+
 # The nine model features, in model order.
 FEATURES = (
     "prev_close",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.operators.indicators import with_calendar
 from pricelab.schemas import BAR_COLUMNS, KEYS
-from pricelab.storage import write_table
+from pricelab.sources.history import read_history, replace_history
+from pricelab.sources.versions import Version, read_version
 
 
 def compacted(history: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -24,11 +25,8 @@ def compacted(history: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     return with_calendar(kept.select(*keys, "date", "kept.close", "kept.volume")).select(*BAR_COLUMNS)
 
 
-def compact_history(history: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the compacted history and, beside it, the rows without a date.
-
-    The stored table itself is only read.  Point its readers to the new
-    ``history`` folder when this returns; a run that stops leaves the old one whole.
-    """
-    undated = write_table(history.where("date IS NULL"), f"{out_dir}/undated")
-    return {"undated": undated, "history": write_table(compacted(history), f"{out_dir}/history")}
+def compact_history(spark: SparkSession, target: str) -> Version:
+    """Replace the stored history by its compacted rows and set rows without a date aside."""
+    before = read_version(spark, target)
+    history = read_history(spark, target, before.number)
+    return replace_history(compacted(history), history.where("date IS NULL"), target, before)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pricelab.operators.indicators import with_calendar
 from pricelab.schemas import BAR_COLUMNS, KEYS
 from pricelab.sources.compaction import compacted
-from pricelab.storage import write_table
+from pricelab.sources.history import read_history, replace_history
+from pricelab.sources.versions import read_version
 
 
 def repaired(history: DataFrame, bars: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -32,13 +33,11 @@ def repaired(history: DataFrame, bars: DataFrame, keys: tuple[str, ...] = KEYS)
     return with_calendar(both.select(*on, *values, "_stored").withColumn("change", change)).select(*BAR_COLUMNS, "change")
 
 
-def repair_history(history: DataFrame, bars: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the repaired history, the rows without a date beside it, and what changed.
-
-    The stored table itself is only read.  ``history`` has the stored columns
-    alone; point readers to it when this returns.  A run that stops leaves the
-    old history whole.
-    """
-    undated = write_table(history.where("date IS NULL"), f"{out_dir}/undated")
-    changes = write_table(repaired(history, bars), f"{out_dir}/changes")
-    return {"undated": undated, "changes": changes, "history": write_table(changes.drop("change"), f"{out_dir}/history")}
+def repair_history(bars: DataFrame, target: str) -> DataFrame:
+    """Replace the stored history by its repaired rows, set rows without a date aside, and return what changed."""
+    spark = bars.sparkSession
+    before = read_version(spark, target)
+    history = read_history(spark, target, before.number)
+    # Readers of the history skip the column that says what changed.
+    after = replace_history(repaired(history, bars), history.where("date IS NULL"), target, before)
+    return read_history(spark, target, after.number, "change string")

@@ -10,7 +10,8 @@ every stage without loss or repeats:
    ``(symbol, date)``: the state store keeps, per key, the winning entry and
    its rank, so a late landing or one arriving after its successors still
    applies by the same latest-refresh rule.  In update mode each micro-batch
-   emits only the keys it changed, written as that batch's slice of the table;
+   emits only the keys it changed, which are merged into the table; only months
+   with a changed bar are written again, and readers get one row a key as it is;
 3. the rejects are a stateless filter over the same entries, a side output.
 """
 
@@ -31,10 +32,9 @@ from pricelab.sources.payloads import (
 )
 from pricelab.storage import path_exists
 from pricelab.streaming.common import (
-    batch_writer,
     landing_stream,
-    latest_per_key,
-    read_batches,
+    merging_writer,
+    read_keyed,
     run_available,
 )
 
@@ -95,7 +95,7 @@ def start_bar_streams(
     bars_q = (
         chosen.writeStream.queryName(f"bars-{abs(hash(state_dir))}")
         .outputMode("update")
-        .foreachBatch(batch_writer(f"{state_dir}/bar_updates"))
+        .foreachBatch(merging_writer(f"{state_dir}/bars", ["symbol", "date"], F.date_format("date", "yyyy-MM")))
         .option("checkpointLocation", f"{state_dir}/checkpoints/bars")
         .trigger(**_trigger(available_now))
         .start()
@@ -117,8 +117,7 @@ def start_bar_streams(
 
 def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained bars table: the latest value of every ``(symbol, date)``."""
-    updates = read_batches(spark, f"{state_dir}/bar_updates", UPDATE_SCHEMA)
-    return with_calendar(latest_per_key(updates, ["symbol", "date"]))
+    return with_calendar(read_keyed(spark, f"{state_dir}/bars", UPDATE_SCHEMA))
 
 
 def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Shared pieces of the streaming jobs: the landing source and batch-keyed tables.
+"""Shared pieces of the streaming jobs: the landing source and keyed tables.
 
-Each stream reads a folder of landed-response Parquet files.  Sinks write
-every micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding to
-it; readers take, per key, the row of the latest batch.
+Each stream reads a folder of landed-response Parquet files.  Tables kept by key
+have versions: a micro-batch merges the keys it changed and notes its number in
+the same step, so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelab.sources.fetch import LANDED_SCHEMA
+from pricelab.sources.versions import merge_rows, read_parts, read_version
 from pricelab.storage import path_exists
 
-BATCH = "batch_id"
-
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses as a stream; files present together come in one batch unless a limit is given."""
@@ -26,27 +23,22 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def batch_writer(folder: str):
-    """A ``foreachBatch`` function writing each batch to its own folder."""
+def merging_writer(table: str, keys: list[str], part: Column):
+    """A ``foreachBatch`` function that merges each batch into ``table`` by key; see ``merge_rows``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+        spark = batch.sparkSession
+        if path_exists(spark, f"{table}/versions") and read_version(spark, table).notes["batch"] >= batch_id:
+            return
+        merge_rows(batch, table, keys, part, {"batch": batch_id})
 
     return write
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batch folders of a sink, with the ``batch_id`` column; empty when none."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], f"{schema}, {BATCH} int")
-    return spark.read.parquet(folder)
-
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    rest = [c for c in df.columns if c not in (*keys, BATCH)]
-    top = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH).alias("_row"))
-    return top.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+def read_keyed(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A table that ``merging_writer`` keeps; empty before the first batch."""
+    parts = read_version(spark, table).parts if path_exists(spark, f"{table}/versions") else {}
+    return read_parts(spark, table, parts.values(), schema)
 
 
 def run_available(queries: list[StreamingQuery]) -> None:

@@ -4,110 +4,104 @@ The result is as if accepted responses were taken one at a time in order of
 ``landed_at`` then ``payload_id``: each appends its bars dated after the
 symbol's current mark, and the mark moves to the latest appended date.
 
-* The marks are state of a stateful operator keyed by symbol
-  (``applyInPandasWithState``): one date per symbol.  The marks of the stored
-  history at the first start are written once and joined to the stream, so a
-  restart does not re-read a history it has already appended to.
-* Each micro-batch's appended rows are first written to a batch folder, then
-  appended to the history, then the batch is marked committed.  A replayed
-  batch that is committed is skipped; of one that stopped in between, only
-  rows that the history lacks are appended.
+The mark before a response is the latest date of any earlier one, so one row a
+response is enough to know it.  Of these only *steps* are kept, responses that
+moved their symbol's mark: at most one a symbol and calendar day.  A batch merges
+its responses into the steps, and a bar is appended if its response is a step and
+its date is after the step's former mark.
+
+A response can also arrive after others that landed later.  It may then become a
+step and take bars from them; the parts of the history that those batches wrote
+are written anew without these bars.  Bars that a compaction or repair has
+rewritten since are final.
+
+Each batch publishes one version of the history, which notes the batch.  A
+replayed batch finds the note and does nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricelab.functions import numeric
-from pricelab.schemas import BAR_COLUMNS
-from pricelab.sources.history import append_history, high_water_marks, missing_rows, read_history
+from pricelab.operators.indicators import with_calendar
+from pricelab.operators.layout import layout
+from pricelab.schemas import BAR_DDL
+from pricelab.sources.history import LAYOUT, high_water_marks, read_history
 from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
+from pricelab.sources.versions import publish, read_parts, read_version, write_parts
 from pricelab.storage import path_exists
-from pricelab.streaming.common import BATCH, landing_stream, read_batches, run_available
-
-APPENDED_SCHEMA = (
-    "symbol string, date date, close double, volume double, year int, month int, day int, "
-    "payload_id long"
-)
-_ROWS_SCHEMA = "symbol string, date date, close double, volume double, payload_id long"
-_STATE_SCHEMA = "mark int"
-
-
-def _make_mark_function():
-    # Built in a factory so that executors receive it by value and need only pandas.
-    import datetime as dt
-
-    epoch = dt.date(1970, 1, 1)
-
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        if state.exists:
-            mark = state.get[0]
-        else:
-            first = rows["initial_mark"].iloc[0]
-            mark = None if pd.isna(first) else int(first)
-        rows = rows.sort_values(["landed", "payload_id", "pos"], kind="mergesort")
-        out = []
-        for payload_id, entries in rows.groupby(["landed", "payload_id"], sort=False):
-            chosen = entries.drop_duplicates("day", keep="last")
-            if mark is not None:
-                chosen = chosen[chosen["day"] > mark]
-            if len(chosen):
-                out.append(chosen)
-                mark = int(chosen["day"].max())
-        if mark is not None:
-            state.update((mark,))
-        if not out:
-            yield pd.DataFrame({c: [] for c in ["symbol", "date", "close", "volume", "payload_id"]})
-            return
-        appended = pd.concat(out, ignore_index=True)
-        yield pd.DataFrame(
-            {
-                "symbol": key[0],
-                "date": [epoch + dt.timedelta(days=int(d)) for d in appended["day"]],
-                "close": appended["close"].astype("float64"),
-                "volume": appended["volume"].astype("float64"),
-                "payload_id": appended["payload_id"].astype("int64"),
-            }
-        )
+from pricelab.streaming.common import landing_stream, run_available
 
-    return advance
+_ORIGIN = "landed_at timestamp, payload_id long, batch long"
+_RESPONSE = ("symbol", "landed_at", "payload_id", "batch")
 
 
-_advance = _make_mark_function()
+def stream_name(state_dir: str) -> str:
+    """The name under which a stream's parts and progress stand in the versions of the history."""
+    return f"stream-{hashlib.sha256(state_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def initial_marks(spark: SparkSession, target: str, state_dir: str) -> DataFrame:
     """The history's marks when the stream first started, written once and reused."""
     path = f"{state_dir}/initial_marks"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        marks = high_water_marks(read_history(spark, target).select("symbol", "date"))
-        marks.select("symbol", F.unix_date("max_date").alias("initial_mark")).write.mode("overwrite").parquet(path)
+        high_water_marks(read_history(spark, target)).where("max_date IS NOT NULL").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _committing_writer(spark: SparkSession, target: str, state_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        done = f"{state_dir}/commits/{batch_id}"
-        if path_exists(spark, done):
-            return
-        staged = f"{state_dir}/appended/{BATCH}={batch_id}"
-        begun = path_exists(spark, f"{staged}/_SUCCESS")
-        if not begun:
-            batch.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
-        if begun:  # an earlier attempt may have appended some of these rows
-            rows = missing_rows(rows, target)
-        append_history(rows.select(*BAR_COLUMNS), target)
-        spark.range(1).write.mode("overwrite").parquet(done)
+def steps_of(responses: DataFrame) -> DataFrame:
+    """Those of ``symbol, landed_at, payload_id, batch, reach`` that move their symbol's mark, with the mark ``after`` which they append.
+
+    ``reach`` is a response's latest date.  Of responses with equal reach only the
+    first can be a step, so a symbol has few rows left before they are ordered.
+    """
+    first = responses.groupBy("symbol", "reach").agg(F.min(F.struct("landed_at", "payload_id", "batch")).alias("r"))
+    order = Window.partitionBy("symbol").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    marked = first.withColumn("after", F.max("reach").over(order))
+    return marked.where("after IS NULL OR reach > after").select("symbol", "r.*", "reach", "after")
+
 
-    return write
+def _append_batch(spark: SparkSession, target: str, state_dir: str):
+    name = stream_name(state_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        before = read_version(spark, target)
+        last = before.notes.get(name, -1)
+        if last >= batch_id:
+            return
+        # One pass over the bodies; of entries with one date in a response the last counts.
+        chosen = batch.groupBy("symbol", "landed_at", "payload_id", "date").agg(F.max_by(F.struct("close", "volume"), "pos").alias("e"))
+        entries = f"{state_dir}/entries/{batch_id}"
+        chosen.select("symbol", "date", "e.*", "landed_at", "payload_id", F.lit(batch_id).cast("long").alias("batch")).write.mode("overwrite").parquet(entries)
+        fresh = spark.read.parquet(entries)
+
+        if last >= 0:
+            known = spark.read.parquet(f"{state_dir}/steps/{last}")
+        else:  # the stored mark comes before every response
+            origin = [F.lit(None).cast(t).alias(c) for c, t in (("landed_at", "timestamp"), ("payload_id", "long"))]
+            marks = initial_marks(spark, target, state_dir)
+            known = marks.select("symbol", *origin, F.lit(-1).cast("long").alias("batch"), F.col("max_date").alias("reach"), F.lit(None).cast("date").alias("after"))
+        arrived = fresh.groupBy(*_RESPONSE).agg(F.max("date").alias("reach"))
+        path = f"{state_dir}/steps/{batch_id}"
+        steps_of(known.drop("after").unionByName(arrived)).write.mode("overwrite").parquet(path)
+        steps = spark.read.parquet(path)
+
+        # Batches that wrote bars which an earlier response takes from them.
+        lost = known.where("batch >= 0").exceptAll(steps).select("batch").distinct().collect()
+        redone = {f"{name}-{r.batch}" for r in lost} & before.parts.keys()
+        written = read_parts(spark, target, [before.parts[n] for n in sorted(redone)], f"{BAR_DDL}, {_ORIGIN}")
+        rows = with_calendar(fresh).unionByName(written)
+        rows = rows.join(steps.drop("reach"), list(_RESPONSE)).where("after IS NULL OR date > after")
+        parts = write_parts(layout(rows.drop("after"), by=LAYOUT), target, F.concat(F.lit(f"{name}-"), "batch"), LAYOUT)
+        kept = {n: folder for n, folder in before.parts.items() if n not in redone}
+        publish(spark, target, before, {**kept, **parts}, {name: batch_id})
+
+    return append
 
 
 def start_history_stream(
@@ -122,41 +116,27 @@ def start_history_stream(
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     marks = initial_marks(spark, target, state_dir)
     entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger))))
-    rows = entries.select(
-        "symbol",
-        F.unix_date("date").alias("day"),
-        numeric("close").alias("close"),
-        numeric("volume").alias("volume"),
-        F.unix_micros("landed_at").alias("landed"),
-        "payload_id",
-        "pos",
-    ).join(marks, "symbol", "left")
+    rows = entries.select("symbol", "date", numeric("close").alias("close"), numeric("volume").alias("volume"), "landed_at", "payload_id", "pos")
     # Marks only move up, so entries up to the first one can never be appended.
-    rows = rows.where(F.col("initial_mark").isNull() | (F.col("day") > F.col("initial_mark")))
-    appended = rows.groupBy("symbol").applyInPandasWithState(
-        _advance, _ROWS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    bars = appended.select(
-        "symbol", "date", "close", "volume",
-        F.year("date").alias("year"), F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"), "payload_id",
-    )
+    rows = rows.join(marks, "symbol", "left").where("max_date IS NULL OR date > max_date").drop("max_date")
     return (
-        bars.writeStream.queryName(f"history-{abs(hash(state_dir))}")
+        rows.writeStream.queryName(stream_name(state_dir))
         .outputMode("append")
-        .foreachBatch(_committing_writer(spark, target, state_dir))
+        .foreachBatch(_append_batch(spark, target, state_dir))
         .option("checkpointLocation", f"{state_dir}/checkpoints/history")
         .trigger(**trigger)
         .start()
     )
 
 
-def appended_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every row the stream has appended, with the payload that brought it."""
-    return read_batches(spark, f"{state_dir}/appended", APPENDED_SCHEMA).drop(BATCH)
+def appended_rows(spark: SparkSession, target: str, state_dir: str) -> DataFrame:
+    """The bars in the history that the stream has appended, with the payload that brought each."""
+    parts = read_version(spark, target).parts
+    own = [folder for name, folder in parts.items() if name.startswith(f"{stream_name(state_dir)}-")]
+    return read_parts(spark, target, own, f"{BAR_DDL}, payload_id long")
 
 
 def run_history_stream(spark: SparkSession, landing: str, target: str, state_dir: str) -> DataFrame:
     """Append everything landed so far, then return all rows appended by the stream."""
     run_available([start_history_stream(spark, landing, target, state_dir)])
-    return appended_rows(spark, state_dir)
+    return appended_rows(spark, target, state_dir)

@@ -26,10 +26,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pricelab.functions import numeric
 from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
 from pricelab.streaming.common import (
-    batch_writer,
     landing_stream,
-    latest_per_key,
-    read_batches,
+    merging_writer,
+    read_keyed,
     run_available,
 )
 
@@ -154,7 +153,7 @@ def start_latest_stream(
     return (
         latest.writeStream.queryName(f"latest-{abs(hash(state_dir))}")
         .outputMode("update")
-        .foreachBatch(batch_writer(f"{state_dir}/latest_updates"))
+        .foreachBatch(merging_writer(f"{state_dir}/latest", ["symbol"], F.lit("all")))
         .option("checkpointLocation", f"{state_dir}/checkpoints/latest")
         .trigger(**trigger)
         .start()
@@ -162,9 +161,8 @@ def start_latest_stream(
 
 
 def current_latest(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained table: each symbol's latest emitted row."""
-    updates = read_batches(spark, f"{state_dir}/latest_updates", LATEST_SCHEMA)
-    return latest_per_key(updates, ["symbol"])
+    """The maintained table, one row a symbol."""
+    return read_keyed(spark, f"{state_dir}/latest", LATEST_SCHEMA)
 
 
 def run_latest_stream(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:

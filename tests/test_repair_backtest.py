@@ -26,8 +26,9 @@ def test_repair_fills_and_corrects(spark, scratch):
         ("A", DAY[0], 1.0, 1.0), ("A", DAY[1], 2.0, None), ("A", DAY[2], 3.0, 3.0), ("A", DAY[2], 3.0, 3.0), ("A", DAY[5], 6.0, 6.0), ("a", DAY[0], 9.0, 9.0), ("A", None, 5.0, 5.0),
     ])
     bars = bars_of(spark, [("A", DAY[0], 1.0, None), ("A", DAY[1], None, 2.0), ("A", DAY[2], 4.0, 3.0), ("A", DAY[3], 4.0, 4.0), ("A", DAY[6], None, None), ("B", DAY[0], 1.0, 1.0)])
-    tables = repair_history(stored, bars, f"{scratch}/one")
-    got = {(r.symbol, r.date): (r.close, r.volume, r.change) for r in tables["changes"].collect()}
+    target = f"{scratch}/history"
+    hist.create_history(spark, target, stored)
+    got = {(r.symbol, r.date): (r.close, r.volume, r.change) for r in repair_history(bars, target).collect()}
     assert got == {
         ("A", DAY[0]): (1.0, 1.0, "kept"),
         ("A", DAY[1]): (2.0, 2.0, "corrected"),
@@ -38,11 +39,11 @@ def test_repair_fills_and_corrects(spark, scratch):
         ("B", DAY[0]): (1.0, 1.0, "added"),
         ("a", DAY[0]): (9.0, 9.0, "kept"),
     }
-    assert tables["undated"].count() == 1
-    new = tables["history"]
+    assert hist.undated_rows(spark, target).count() == 1
+    new = hist.read_history(spark, target)
     assert new.columns == stored.columns
     assert hist.new_rows(bars, hist.high_water_marks(new)).count() == hist.history_gaps(bars, new).count() == 0
-    again = repair_history(new, bars, f"{scratch}/two")["changes"]
+    again = repair_history(bars, target)
     assert {(r.symbol, r.date): (r.close, r.volume) for r in again.collect()} == {k: v[:2] for k, v in got.items()}
     assert {r.change for r in again.collect()} == {"kept"}
 
