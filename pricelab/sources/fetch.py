@@ -1,20 +1,23 @@
 """Requesting daily series from the quote service, as a Spark job.
 
 ``fetch_request_list`` turns the watch list into the symbols to request.
-``fetch_quotes`` sends one request per symbol from the executors with
-``mapInPandas``: the partition count caps how many requests run at once, each
-request has a timeout and a bounded number of retries, and every answer is
-kept with its status and text.  The result should be landed (written) once
-before it is parsed, because recomputing it would repeat the requests.
-
-The transport is a plain function ``(symbol, output_size) -> (status, body)``,
-so the HTTP client can be swapped.  The API key is read on the executors from
-an environment variable named by the caller and never enters a column, a plan
-or an error message.
+``fetch_quotes`` sends one request per symbol from the executors: the partition
+count caps how many requests run at once, ``per_minute`` how many the whole job
+starts, repeats included.  A waiting time that the service asks for is kept.
+Every answer is kept with its status and text and leaves the worker in small
+groups.  The result should be landed (written) once before it is parsed, because
+recomputing it would repeat the requests; ``fetch_run`` does so, and requests
+symbols again in further rounds.
+
+The transport is a plain function ``(symbol, output_size) -> Answer``, so the
+HTTP client can be swapped.  The API key is read on the executors from an
+environment variable named by the caller and never enters a column, a plan or an
+error message.
 """
 
 from __future__ import annotations
 
+import email.utils
 import os
 import time
 import urllib.error
@@ -22,6 +25,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -30,7 +34,16 @@ from pyspark.sql import functions as F
 
 from pricelab.functions import normalise_symbol
 
-Transport = Callable[[str, str], tuple[int, str | None]]
+
+class Answer(NamedTuple):
+    """What the service answered, and the seconds it asks to wait before the next request."""
+
+    status: int
+    body: str | None
+    wait: float = 0.0
+
+
+Transport = Callable[[str, str], Answer]
 
 LANDED_SCHEMA = (
     "payload_id long, symbol string, output_size string, fetched_at timestamp, "
@@ -38,7 +51,11 @@ LANDED_SCHEMA = (
 )
 
 # Statuses worth asking again for: rate limiting and transient server errors.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
+# Status of a request that got no answer: a time-out or a refused connection.
+NO_ANSWER = 599
+# Answers, and characters of their texts, after which a worker passes them on.
+GROUP_ROWS, GROUP_CHARS = 50, 8_000_000
 
 
 def fetch_request_list(tickers: DataFrame) -> DataFrame:
@@ -58,15 +75,28 @@ def fetch_request_list(tickers: DataFrame) -> DataFrame:
     )
 
 
+def waiting_seconds(header: str | None) -> float:
+    """The value of a ``Retry-After`` header, seconds or a date, as seconds from now; 0 if it has neither."""
+    text = (header or "").strip()
+    if text.isdecimal():
+        return float(text)
+    try:
+        until = email.utils.parsedate_to_datetime(text)
+    except ValueError:
+        return 0.0
+    return max(0.0, until.timestamp() - time.time())
+
+
 def http_transport(
     endpoint: str,
     api_key_env: str,
     function: str = "TIME_SERIES_DAILY",
     timeout: float = 30.0,
+    opener: Callable = urllib.request.urlopen,
 ) -> Transport:
     """A transport doing one GET per request against ``endpoint``."""
 
-    def send(symbol: str, output_size: str) -> tuple[int, str | None]:
+    def send(symbol: str, output_size: str) -> Answer:
         params = {
             "function": function,
             "symbol": symbol,
@@ -75,70 +105,81 @@ def http_transport(
         }
         url = f"{endpoint}?{urllib.parse.urlencode(params)}"
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return int(resp.status), resp.read().decode("utf-8", errors="replace")
+            with opener(url, timeout=timeout) as resp:
+                return Answer(int(resp.status), resp.read().decode("utf-8", errors="replace"))
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", errors="replace") if err.fp else None
-            return int(err.code), body
+            return Answer(int(err.code), body, waiting_seconds(err.headers.get("Retry-After")))
 
     return send
 
 
+def paced(transport: Transport, seconds: float, sleep: Callable[[float], None] = time.sleep, clock: Callable[[], float] = time.monotonic) -> Transport:
+    """A transport that starts a request at most every ``seconds``, and none while the service asks to wait.
+
+    An exception of the transport becomes an answer without text.
+    """
+    free = 0.0
+
+    def send(symbol: str, output_size: str) -> Answer:
+        nonlocal free
+        if (ahead := free - clock()) > 0:
+            sleep(ahead)
+        started = clock()
+        try:
+            answer = transport(symbol, output_size)
+        except Exception:
+            answer = Answer(NO_ANSWER, None)
+        free = max(started + seconds, clock() + answer.wait)
+        return answer
+
+    return send
+
+
+def ask(transport: Transport, symbol: str, output_size: str, retries: int, backoff_seconds: float, sleep: Callable[[float], None] = time.sleep) -> Answer:
+    """The answer to a request, which is repeated up to ``retries`` times after a passing failure."""
+    for attempt in range(retries + 1):
+        answer = transport(symbol, output_size)
+        if answer.status not in (*RETRY_STATUSES, NO_ANSWER) or attempt == retries:
+            break
+        sleep(backoff_seconds * 2**attempt)
+    return answer
+
+
 def fetch_quotes(
     requests: DataFrame,
     transport: Transport,
     partitions: int = 4,
     retries: int = 2,
     backoff_seconds: float = 1.0,
+    per_minute: float | None = None,
 ) -> DataFrame:
     """One landed row per requested symbol, in the landed-response schema.
 
-    Transport exceptions (timeouts, refused connections) count as status 599
-    with no body after the last retry, so one bad symbol never fails the job.
+    A request without an answer (time-out, refused connection) has status 599 and
+    no body, so one bad symbol never fails the job.
     """
-
-    retry_statuses = RETRY_STATUSES
+    # Every task keeps its share of the budget, and no more than these run at once.
+    seconds = 60.0 * partitions / per_minute if per_minute else 0.0
+    names = [column.split()[0] for column in LANDED_SCHEMA.split(", ")]
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = paced(transport, seconds)
+        rows: list[tuple] = []
+        chars = 0
         for pdf in batches:
-            rows = []
-            for symbol, size in zip(pdf["symbol"], pdf["output_size"]):
-                status, body = 599, None
-                for attempt in range(retries + 1):
-                    try:
-                        status, body = transport(symbol, size)
-                    except Exception:
-                        status, body = 599, None
-                    if status not in retry_statuses and status != 599:
-                        break
-                    if attempt < retries:
-                        time.sleep(backoff_seconds * (2**attempt))
-                fetched = datetime.now(timezone.utc)
-                rows.append(
-                    {
-                        # A stable 63-bit landing id from the symbol and the answer time.
-                        "payload_id": xxhash.xxh64_intdigest(f"{symbol}|{fetched.isoformat()}")
-                        >> 1,
-                        "symbol": symbol,
-                        "output_size": size,
-                        "fetched_at": fetched,
-                        "landed_at": datetime.now(timezone.utc),
-                        "status": status,
-                        "body": body,
-                    }
-                )
-            yield pd.DataFrame(
-                rows,
-                columns=[
-                    "payload_id",
-                    "symbol",
-                    "output_size",
-                    "fetched_at",
-                    "landed_at",
-                    "status",
-                    "body",
-                ],
-            )
+            for symbol, size in zip(pdf["symbol"], pdf["output_size"], strict=True):
+                answer = ask(send, symbol, size, retries, backoff_seconds)
+                now = datetime.now(timezone.utc)
+                # A stable 63-bit landing id from the symbol and the answer time.
+                number = xxhash.xxh64_intdigest(f"{symbol}|{now.isoformat()}") >> 1
+                rows.append((number, symbol, size, now, now, answer.status, answer.body))
+                chars += len(answer.body or "")
+                if len(rows) >= GROUP_ROWS or chars >= GROUP_CHARS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, chars = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
 
     spread = requests.select("symbol", "output_size").repartition(partitions, "symbol")
     return spread.mapInPandas(fetch_partition, LANDED_SCHEMA)

@@ -71,7 +71,7 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     # As the only element of an array a body must be complete and alone: the
     # parser would accept text that trails an object by itself.
     parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     )
     # The parse is the output of a one-row generator: a filter on its fields
     # can then not be rewritten into a filter that parses the body again.
