@@ -18,6 +18,10 @@ from pricelab.functions import safe_ratio
 from pricelab.schemas import FEATURE_TABLE_COLUMNS, KEYS
 
 
+#: Bars that the indicators of a bar depend on, itself included.
+LOOK_BACK = 100
+
+
 def series_window(keys: tuple[str, ...] = KEYS, order: str = "date") -> WindowSpec:
     """Each series ordered by date; ``keys=()`` treats the frame as one series."""
     return Window.partitionBy(*keys).orderBy(order)

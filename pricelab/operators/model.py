@@ -1,11 +1,12 @@
 """One linear model per series, its scores and its reports.
 
-``fit_linear`` fits every series in one Spark job: ``groupBy(keys)`` hands each
-symbol's training rows to NumPy through Arrow (``applyInPandas``).  A series'
-rows are unique per date, so a group is bounded by the calendar, and the nine
-features are sent as plain double columns.  The fit centres the features,
-scales each non-constant column to unit norm, solves with ``lstsq`` and
-unscales; a rank-deficient series gets the minimum-norm least-squares solution.
+Series are fitted through *factors*: the triangular factor of a QR decomposition
+of some rows stands for them in any least-squares fit, and factors of two sets of
+rows merge into that of both.  ``series_factors`` reduces a symbol's rows year by
+year to factors of eleven short rows at most, and ``fit_linear`` merges these, so
+no task holds a whole series and later rows can be added to an earlier fit.  The
+solution is found on centred features scaled to unit norm; a rank-deficient series
+gets the minimum-norm one.
 
 Scoring, metrics, coefficients and importance are built-in column expressions;
 the model table is one row per symbol and joins back by key.
@@ -25,8 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StructField,
     StructType,
 )
@@ -37,35 +40,68 @@ _X = "_x"
 
 
 def _make_solver():
-    # Built in a factory so that executors receive the function by value and
+    # Built in a factory so that executors receive these functions by value and
     # need only NumPy, not this package, to run the grouped fit.
-    def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[int, float, np.ndarray]:
-        """``(rank, intercept, coefficients)`` of the least-squares fit of ``y`` on ``x``.
+    def factor(rows: np.ndarray) -> np.ndarray:
+        """The triangular factor of rows ``1, features, label``, or of factors set below each other."""
+        return np.linalg.qr(rows, mode="r")
 
-        ``rank`` is the rank of the centred feature matrix.  Constant columns get a
-        zero coefficient; the rest are scaled to unit norm before solving.
+    def solve(r: np.ndarray, n: int) -> tuple[int, float, np.ndarray]:
+        """``(rank, intercept, coefficients)`` of the least-squares fit of the ``n`` rows that a factor stands for.
+
+        ``rank`` is the rank of the centred features, each scaled to unit norm.
+        Constant features get a zero coefficient.
         """
-        n, k = x.shape
+        k = r.shape[1] - 2
         coef = np.zeros(k)
         if n == 0:
             return 0, float("nan"), coef
-        mean_x = x.mean(axis=0)
-        mean_y = float(y.mean())
-        centred = x - mean_x
-        rank = int(np.linalg.matrix_rank(centred)) if n > 1 else 0
-        varying = np.ptp(x, axis=0) > 0
+        means = r[0] / r[0, 0]
+        # Below its first row the factor is that of the centred columns.
+        x, y = r[1:, 1:-1], r[1:, -1]
+        norms, whole = np.sqrt((x * x).sum(axis=0)), np.sqrt((r[:, 1:-1] ** 2).sum(axis=0))
+        # Rounding errors are in proportion to a column before it is centred.
+        error = max(n, 50) * np.finfo(float).eps
+        varying = norms > error * whole
+        rank = 0
         if varying.any():
-            sub = centred[:, varying]
-            norms = np.sqrt((sub * sub).sum(axis=0))
-            solution = np.linalg.lstsq(sub / norms, y - mean_y, rcond=None)[0]
-            coef[varying] = solution / norms
-        intercept = mean_y - float(mean_x @ coef)
-        return rank, intercept, coef
+            u, sizes, v = np.linalg.svd(x[:, varying] / norms[varying], full_matrices=False)
+            rank = int((sizes > error * (whole[varying] / norms[varying]).max() * sizes[0]).sum())
+            coef[varying] = v[:rank].T @ ((u[:, :rank].T @ y) / sizes[:rank]) / norms[varying]
+        return rank, float(means[-1] - means[1:-1] @ coef), coef
+
+    return factor, solve
+
+
+factor, solve = _make_solver()
+
+
+def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[int, float, np.ndarray]:
+    """``(rank, intercept, coefficients)`` of the least-squares fit of ``y`` on ``x``."""
+    return solve(factor(np.column_stack([np.ones(len(y)), x, y])), len(y))
+
 
-    return least_squares
+def series_factors(rows: DataFrame, features: Column, label: str, step: Column, n_features: int = len(FEATURES), keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """``(keys, step, n, factor)``: the rows of each series and date ``step`` as one factor.
 
+    ``features`` is an array without nulls; rows without a label are left out.
+    Rows are brought together by series and the year of their step, and sorted by
+    ``date``, so that other series never change a factor.
+    """
+    xcols = [f"{_X}{i}" for i in range(n_features)]
+    rows = rows.where(F.col(label).isNotNull()).select(*keys, step.alias("step"), "date", F.col(label).cast("double").alias("_y"), features.alias("_f"))
+    rows = rows.select(*keys, "step", "date", "_y", *[F.col("_f")[i].alias(c) for i, c in enumerate(xcols)])
+    schema = StructType([*[rows.schema[k] for k in keys], StructField("step", DateType()), StructField("n", LongType()), StructField("factor", ArrayType(DoubleType()))])
+    reduce_rows = factor
 
-least_squares = _make_solver()
+    def factors(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for day, some in pdf.sort_values("date").groupby("step"):
+            design = np.column_stack([np.ones(len(some)), some[xcols].to_numpy(dtype=float), some["_y"].to_numpy(dtype=float)])
+            out.append((*[pdf[k].iloc[0] for k in keys], day, len(some), reduce_rows(design).ravel()))
+        return pd.DataFrame(out, columns=[*keys, "step", "n", "factor"])
+
+    return rows.groupBy(*keys, F.year("step")).applyInPandas(factors, schema)
 
 
 def model_schema(key_fields: list[StructField]) -> StructType:
@@ -88,31 +124,19 @@ def fit_linear(
 ) -> DataFrame:
     """The model table ``(keys, n_train, rank, intercept, coefficients)``.
 
-    ``train`` holds the training rows with a ``features`` array; rows with a
+    ``train`` holds the training rows with ``date`` and a ``features`` array; rows with a
     null label are left out.  Series without a training row get no model.
     """
-    key_fields = [train.schema[k] for k in keys]
-    xcols = [f"{_X}{i}" for i in range(n_features)]
-    rows = train.where(F.col(label).isNotNull()).select(
-        *keys,
-        F.col(label).cast("double").alias("_y"),
-        *[F.col("features")[i].alias(c) for i, c in enumerate(xcols)],
-    )
-    schema = model_schema(key_fields)
+    factors = series_factors(train, F.col("features"), label, F.trunc("date", "year"), n_features, keys)
+    merge, solve_factor, width = factor, solve, n_features + 2
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[xcols].to_numpy(dtype=float)
-        y = pdf["_y"].to_numpy(dtype=float)
-        rank, intercept, coef = least_squares(x, y)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(
-            n_train=[len(y)], rank=[rank], intercept=[intercept], coefficients=[coef.tolist()]
-        )
-        return pd.DataFrame(out)
-
-    if keys:
-        return rows.groupBy(*keys).applyInPandas(fit_group, schema)
-    return rows.groupBy(F.lit(0)).applyInPandas(fit_group, schema)
+        r = merge(np.concatenate([f.reshape(-1, width) for f in pdf.sort_values("step")["factor"]]))
+        n = int(pdf["n"].sum())
+        rank, intercept, coef = solve_factor(r, n)
+        return pd.DataFrame([(*[pdf[k].iloc[0] for k in keys], n, rank, intercept, coef.tolist())], columns=[*keys, "n_train", "rank", "intercept", "coefficients"])
+
+    return factors.groupBy(*(keys or [F.lit(0)])).applyInPandas(fit_group, model_schema([train.schema[k] for k in keys]))
 
 
 def dot(coefficients: Column, features: Column) -> Column:

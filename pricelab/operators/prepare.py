@@ -171,3 +171,13 @@ def latest(df: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
     top = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), "date").alias("_row"))
     return top.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+
+
+def newest(df: DataFrame, n: int, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """The last ``n`` rows of each series by date.
+
+    The limit acts inside the window step, before and after the exchange, so only
+    these rows are shuffled and kept.
+    """
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("date")))
+    return df.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn")

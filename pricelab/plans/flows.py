@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelab.operators.backtest import LEAST_BARS
 from pricelab.operators.indicators import build_features
 from pricelab.operators.model import (
     coefficients,
@@ -30,8 +31,10 @@ from pricelab.operators.prepare import (
     TEST,
     TRAIN,
     assemble,
+    complete_series,
     impute_mean,
     impute_train_only,
+    latest,
     time_split,
 )
 from pricelab.operators.reports import (
@@ -118,6 +121,20 @@ def next_day_summary(filled: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFra
     return summary_of(run.models, run.metrics("next_close", keys), keys)
 
 
+def next_close_forecasts(bars: DataFrame, least_bars: int = LEAST_BARS, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """``(keys, date, close, n_train, forecast)``: the close expected after each series' latest bar.
+
+    A model learns the next bar's close from all bars that have one.  Series with
+    fewer than ``least_bars`` of these, or without any value of a feature, are left out.
+    """
+    rows = complete_series(with_next_close(filled_features(bars, keys), keys), FEATURES, keys)
+    features = F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features")
+    rows = write_table(rows.select(*keys, "date", "close", "next_close", features), f"{new_run_dir(bars.sparkSession, 'forecast')}/rows")
+    models = fit_linear(rows, len(FEATURES), "next_close", keys).where(F.col("n_train") >= least_bars)
+    forecasts = predict(latest(rows, keys), models, keys)
+    return forecasts.join(models.select(*keys, "n_train"), list(keys)).select(*keys, "date", "close", "n_train", F.col("prediction").alias("forecast"))
+
+
 def leak_free_summary(bars: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Models on features filled with training-date means only, with test metrics."""
     filled = impute_train_only(build_features(bars, keys), FEATURES, keys=keys)

@@ -24,7 +24,7 @@ from pricelab.operators.model import (
 )
 from pricelab.operators.reports import (
     actual_vs_predicted as actual_vs_predicted_table,
-    attach_predictions as join_predictions,
+    BAND_COLUMNS,
     band_overlay as band_overlay_table,
     parity_points as parity_points_table,
     residuals as residuals_table,
@@ -38,6 +38,7 @@ from pricelab.sources.compaction import compacted
 from pricelab.sources import fetch as fetching
 from pricelab.sources import history as hist
 from pricelab.sources import payloads as pl
+from pricelab.sources.repair import repaired
 from pricelab.storage import new_run_dir, write_table
 
 
@@ -205,7 +206,8 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days whose entries disagree on the close."""
-    return pl.revised_closes(pl.explode_entries(_parsed(spark, data_dir)))
+    entries = pl.explode_entries(_parsed(spark, data_dir)).drop("open", "high", "low", "volume", "landed_at")
+    return pl.revised_closes(write_table(entries, f"{new_run_dir(spark, 'revised_closes')}/entries"))
 
 
 def latest_payload_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +292,8 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recent bar with its current indicators."""
     cols = ("date", "close", "moving_avg_20", "moving_avg_100", "upper_bb", "lower_bb",
             "momentum_14", "rsi")
-    return prep.latest(_features(spark, data_dir).select("symbol", *cols))
+    recent = prep.newest(_bars(spark, data_dir), ind.LOOK_BACK)
+    return prep.latest(ind.build_features(recent).select("symbol", *cols))
 
 
 def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +346,12 @@ def leak_free_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.leak_free_summary(_bars(spark, data_dir))
 
 
+def next_close_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close expected after every symbol's latest bar, from stored and ingested bars."""
+    known = repaired(_history(spark, data_dir), _bars(spark, data_dir)).drop("change")
+    return flows.next_close_forecasts(known)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of next-close forecasts refitted every month on the past; the forecasts are written."""
     forecasts = monthly_forecasts(compacted(_history(spark, data_dir)))
@@ -369,9 +378,8 @@ def features_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-date predictions joined to their filled feature rows."""
-    filled = _filled(spark, data_dir)
-    preds = flows.model_run(filled).scored.select("symbol", "date", "close", "prediction")
-    return join_predictions(filled, preds)
+    # The scored rows keep their filled features, so no join is needed to find them again.
+    return _scored(spark, data_dir).select("symbol", "date", "close", "prediction", *BAND_COLUMNS)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:

@@ -232,33 +232,20 @@ def entry_rank() -> Column:
 
 
 def choose_entries(entries: DataFrame, fields: tuple[str, ...] = QUOTE_NAMES) -> DataFrame:
-    """The winning raw entry per ``(symbol, date)``.
+    """``(symbol, date, *fields)``: the numbers of the winning entry per symbol and date.
 
     A single grouped ``max_by`` with partial aggregation: repeated polls of one
     symbol collapse map-side before the shuffle, and the shuffle key includes
-    the date, so a heavily polled symbol still spreads across tasks.
+    the date, so a heavily polled symbol still spreads across tasks.  Texts are
+    read as numbers first, which makes the shuffled rows small.
     """
-    chosen = valid_entries(entries).groupBy("symbol", "date").agg(
-        F.max_by(F.struct(*fields, "payload_id"), entry_rank()).alias("e")
-    )
-    return chosen.select(
-        "symbol",
-        "date",
-        *[F.col("e")[f].alias(f) for f in fields],
-        F.col("e.payload_id").alias("payload_id"),
-    )
+    valid = valid_entries(entries).select("symbol", "date", F.struct(*[numeric(f).alias(f) for f in fields]).alias("e"), entry_rank().alias("rank"))
+    return valid.groupBy("symbol", "date").agg(F.max_by("e", "rank").alias("e")).select("symbol", "date", "e.*")
 
 
 def bars_from_entries(entries: DataFrame) -> DataFrame:
     """Typed daily bars ``(symbol, date, close, volume, year, month, day)``."""
-    chosen = choose_entries(entries, ("close", "volume"))
-    typed = chosen.select(
-        "symbol",
-        "date",
-        numeric("close").alias("close"),
-        numeric("volume").alias("volume"),
-    )
-    return with_calendar(typed)
+    return with_calendar(choose_entries(entries, ("close", "volume")))
 
 
 def payload_bars(payloads: DataFrame) -> DataFrame:
@@ -268,10 +255,7 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
 
 def payload_ohlcv(payloads: DataFrame) -> DataFrame:
     """Bars with all five quote fields, chosen exactly like ``payload_bars``."""
-    chosen = choose_entries(explode_entries(parse_payloads(payloads)))
-    return chosen.select(
-        "symbol", "date", *[numeric(n).alias(n) for n in QUOTE_NAMES]
-    )
+    return choose_entries(explode_entries(parse_payloads(payloads)))
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
@@ -310,9 +294,13 @@ def revised_closes(entries: DataFrame) -> DataFrame:
     """Symbol-days whose entries carry more than one distinct close.
 
     Statistics are over entries with a non-null close; ``final_close`` is the
-    close of the entry that bar selection keeps, computed in the same grouping.
+    close of the entry that bar selection keeps.  Days whose lowest and highest
+    close differ are found first, so only their entries are counted; ``entries``
+    is read twice and best a written table.
     """
     valid = valid_entries(entries).withColumn("close_value", numeric("close"))
+    range_ = valid.groupBy("symbol", "date").agg(F.min("close_value").alias("low"), F.max("close_value").alias("high"))
+    valid = valid.join(range_.where("low < high"), ["symbol", "date"], "left_semi")
     has_close = F.col("close_value").isNotNull()
     stats = valid.groupBy("symbol", "date").agg(
         F.count_distinct(F.when(has_close, F.col("payload_id"))).alias("n_payloads"),
@@ -321,7 +309,7 @@ def revised_closes(entries: DataFrame) -> DataFrame:
         F.max("close_value").alias("max_close"),
         F.max_by("close_value", entry_rank()).alias("final_close"),
     )
-    return stats.where(F.col("n_closes") > 1).select(
+    return stats.select(
         "symbol",
         "date",
         F.col("n_payloads").cast("int").alias("n_payloads"),

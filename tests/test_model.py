@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators import model as m
 from pricelab.operators import prepare as prep
+from pricelab.operators.reports import attach_predictions
 from pricelab.plans import flows, jobs
 from pricelab.schemas import FEATURES
 from tests.helpers import approx
@@ -34,6 +35,24 @@ def test_least_squares_rank_deficient_and_constant_columns():
     assert np.allclose(b0 + x @ b, y, atol=1e-9)
 
 
+def test_rank_does_not_depend_on_units():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(80, 9))
+    for scale in (1e15, 1e-12):
+        rank, b0, b = m.least_squares(x * np.r_[np.ones(8), scale], 2 + x.sum(axis=1))
+        assert rank == 9 and np.allclose(np.r_[b0, b[:8], b[8] * scale], [2, *np.ones(9)])
+
+
+def test_merged_factors_stand_for_all_rows():
+    rng = np.random.default_rng(7)
+    x = 1000 + rng.normal(size=(300, 9))
+    rows = np.column_stack([np.ones(300), x, x @ np.arange(9.0) + rng.normal(size=300)])
+    parts = [m.factor(rows[a:b]) for a, b in ((0, 3), (3, 150), (150, 151), (151, 300))]
+    rank, b0, b = m.solve(m.factor(np.concatenate(parts)), 300)
+    want = m.least_squares(x, rows[:, -1])
+    assert rank == want[0] == 9 and np.allclose([b0, *b], [want[1], *want[2]], rtol=1e-7)
+
+
 def test_one_training_row():
     rank, b0, b = m.least_squares(np.ones((1, 9)), np.array([4.0]))
     assert rank == 0 and b0 == 4.0 and not b.any()
@@ -139,7 +158,67 @@ def test_reports_cover_exactly_the_test_dates(spark, data_root):
     for job in (jobs.actual_vs_predicted, jobs.residuals, jobs.parity_points, jobs.band_overlay,
                 jobs.attach_predictions):
         assert {(r["symbol"], r["date"]) for r in job(spark, sf).collect()} == keys
+    # The join with the filled features finds what the scored rows carry along.
+    joined = attach_predictions(jobs.imputed_features(spark, sf), preds)
+    assert sorted(map(str, joined.collect())) == sorted(map(str, jobs.attach_predictions(spark, sf).collect()))
     parity = jobs.parity_points(spark, sf).collect()
     for r in parity:
         values = [v for v in (r["close"], r["prediction"]) if v is not None]
         assert all(r["line_min"] <= v <= r["line_max"] for v in values)
+
+
+def plain_fit(rows, label):
+    x = np.array([[float(r[c]) for c in FEATURES] for r in rows])
+    mean, spread = x.mean(axis=0), np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
+    slopes = np.linalg.lstsq(np.column_stack([(x - mean) / spread, np.ones(len(x))]), np.array([label[r["date"]] for r in rows]), rcond=None)[0]
+    return lambda r: float(np.append((np.array([float(r[c]) for c in FEATURES]) - mean) / spread, 1) @ slopes)
+
+
+def following(rows):
+    return {a["date"]: b["close"] for a, b in zip(rows, rows[1:]) if b["close"] is not None}
+
+
+def by_symbol(df):
+    out = {}
+    for r in df.orderBy("symbol", "date").collect():
+        out.setdefault(r["symbol"], []).append(r)
+    return out
+
+
+def check_summary(got, series, label_of):
+    """Errors on test dates of plain fits on training dates."""
+    assert got
+    for r in got:
+        rows = series[r["symbol"]]
+        label = label_of(rows)
+        train = [x for x in rows if x["split"] == "train" and x["date"] in label]
+        test = [x for x in rows if x["split"] == "test" and x["date"] in label]
+        fit = plain_fit(train, label)
+        errors = np.array([label[x["date"]] - fit(x) for x in test])
+        assert (r["n_train"], r["n_test"]) == (len(train), len(test))
+        assert approx(r["rmse"], float(np.sqrt((errors**2).mean())), 1e-5)
+
+
+def test_next_day_models(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    series = by_symbol(prep.complete_series(prep.time_split(jobs.imputed_features(spark, sf))))
+    check_summary(jobs.next_day_models(spark, sf).collect(), series, following)
+
+
+def test_leak_free_metrics(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    filled = prep.impute_train_only(jobs.feature_table(spark, sf))
+    series = by_symbol(prep.complete_series(prep.time_split(filled)))
+    check_summary(jobs.leak_free_metrics(spark, sf).collect(), series, lambda rows: {r["date"]: r["close"] for r in rows if r["close"] is not None})
+
+
+def test_next_close_is_forecast_from_all_bars(spark, data_root):
+    bars = jobs.chronological_bars(spark, f"{data_root}/sf0.001")
+    series = by_symbol(prep.complete_series(flows.filled_features(bars)))
+    want = {s: (rows[-1]["date"], len(following(rows)), plain_fit([r for r in rows if r["date"] in following(rows)], following(rows))(rows[-1])) for s, rows in series.items() if len(following(rows)) >= 100}
+    got = {r["symbol"]: r for r in flows.next_close_forecasts(bars).collect()}
+    assert want and got.keys() == want.keys()
+    for s, (date, n, forecast) in want.items():
+        assert (got[s]["date"], got[s]["n_train"]) == (date, n) and approx(got[s]["forecast"], forecast, 1e-6)
+    doubled = {r["symbol"]: r["forecast"] for r in flows.next_close_forecasts(bars.withColumn("close", F.col("close") * 2)).collect()}
+    assert all(approx(doubled[s], 2 * got[s]["forecast"], 1e-6) for s in got)
