@@ -13,18 +13,21 @@ the smaller one.  Sets under ``SMALL`` shingles get a part for each shingle.
 A text goes on only if enough of its signatures occur in other texts too, and
 of these it is looked up by its rarest ones alone, as many as the bound needs.
 Widespread passages (licences, menus) are thereby never used to pair texts
-unless they make up most of them.  Each look-up group is first linked to its
+unless they make up most of them.  To count signatures they are dealt into slots,
+as many as there are signatures for, and a worker holds one slot at a time.  The
+most common signatures are known beforehand and skip the count, so that none
+fills a slot with its texts.  Each look-up group is first linked to its
 smallest member; only members that stay apart from it are then paired with the
 others, if their parity bits allow a link.  Every pair is checked on the whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.llm.links import components
@@ -39,6 +42,14 @@ SMALL = 256
 BROADCAST_IDS = 2_000_000
 #: Shingles whose signatures are packed in one go, which bounds a worker's memory.
 BLOCK_SHINGLES = 200_000
+#: Signatures in a slot and in a task, about.
+SLOT_SIGNATURES, TASK_SIGNATURES = 200_000, 5_000_000
+#: Common signatures are sought in one of ``ONE_OF`` texts and must be in ``LEAST_SEEN`` of these.
+ONE_OF, LEAST_SEEN = 64, 16
+#: At most this many common signatures (8 bytes each) are sent to all tasks; any other is in a 100,000th of the entries at most, about.
+N_COMMON = 100_000
+#: Stands for the number of texts that have a common signature.
+_MANY = np.int32(2**31 - 1)
 
 #: Names of the 64-bit words of a set's parity bits.
 _PARITY = [f"parity_{k}" for k in range(8)]
@@ -78,9 +89,9 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(sets, columns=["n_shingles", "key_1", "key_2"]).assign(doc_id=batch["doc_id"].to_numpy())
 
 
-def _scatter(fields: dict[str, np.ndarray], by: str, slots: int) -> pd.DataFrame:
+def _scatter(fields: dict[str, np.ndarray], by: np.ndarray, slots: int) -> pd.DataFrame:
     """Rows of packed arrays, one for each slot that the values of ``by`` fall into."""
-    slot = (mix(fields[by].astype(np.uint64)) % np.uint64(slots)).astype(np.int32)
+    slot = (mix(by) % np.uint64(slots)).astype(np.int32)
     order = np.argsort(slot, kind="stable")
     cuts = np.flatnonzero(np.diff(slot[order], prepend=-1)) if len(order) else np.zeros(0, dtype=np.int64)
     out = {"slot": slot[order][cuts]}
@@ -90,51 +101,68 @@ def _scatter(fields: dict[str, np.ndarray], by: str, slots: int) -> pd.DataFrame
     return pd.DataFrame(out)
 
 
-def _gather(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
-    held: dict[str, list[bytes]] = {name: [] for name in _KINDS}
-    for batch in batches:
-        for name in _KINDS:
-            held[name].append(b"".join(batch[name]))
-    return {name: np.frombuffer(b"".join(parts), dtype=_KINDS[name]) for name, parts in held.items()}
-
+def _gather(slot: pd.DataFrame) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(b"".join(slot[name]), dtype=kind) for name, kind in _KINDS.items()}
 
-def _columns(rows: list[tuple[np.ndarray, int, int, int]]) -> dict[str, np.ndarray]:
-    """Arrays of one entry a signature, from (signatures, document, least shared, set size)."""
-    lengths = [len(r[0]) for r in rows]
-    fields = {"sigs": np.concatenate([r[0] for r in rows] or [np.zeros(0, dtype=np.uint64)])}
-    for k, name in ((1, "docs"), (2, "needs"), (3, "sizes")):
-        fields[name] = np.repeat(np.array([r[k] for r in rows], dtype=_KINDS[name]), lengths)
-    return fields | {"counts": np.zeros(len(fields["sigs"]), dtype=np.int32)}
 
+def _packed(rows: Iterable[tuple[np.ndarray, int, int, int]], slots: int, common: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Blocks of one entry a signature, from (signatures, document, least shared, set size).
 
-def _emit(slots: int):
+    Entries go to the slot of their signature to be counted, those of common
+    signatures straight to the slot of their document.
+    """
+    held: list[tuple[np.ndarray, int, int, int]] = []
+
+    def block() -> pd.DataFrame:
+        lengths = [len(r[0]) for r in held]
+        fields = {"sigs": np.concatenate([r[0] for r in held])}
+        for k, name in ((1, "docs"), (2, "needs"), (3, "sizes")):
+            fields[name] = np.repeat(np.array([r[k] for r in held], dtype=_KINDS[name]), lengths)
+        known = np.isin(fields["sigs"], common)
+        fields["counts"] = np.where(known, _MANY, np.int32(0))
+        return _scatter(fields, np.where(known, fields["docs"].astype(np.uint64), fields["sigs"]), slots)
+
+    n = 0
+    for row in rows:
+        held.append(row)
+        n += len(row[0])
+        if n > BLOCK_SHINGLES:
+            yield block()
+            held, n = [], 0
+    if held:
+        yield block()
+
+
+def _signed(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, int, int, int]]:
     """Signatures of whole texts.  Of equal sets in a batch only the smallest id is kept, as later steps would."""
+    batch, seen = batch[batch["doc_id"].notna()].sort_values("doc_id"), set()
+    for doc, own in zip(batch["doc_id"], shingle_sets(list(batch["text"])), strict=True):
+        if len(own) and (key := _fingerprint(own)) not in seen:
+            seen.add(key)
+            for sigs, need in signatures(own):
+                yield sigs, int(doc), need, len(own)
+
+
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every signature with the number of texts in the batch that have it."""
+    for batch in batches:
+        sigs, n = np.unique(np.concatenate([r[0] for r in _signed(batch)] or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
+        yield pd.DataFrame({"sig": sigs.astype(np.int64), "n": n})
+
 
+def _emit(slots: int, common: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["doc_id"].notna()].sort_values("doc_id")
-            rows, held, seen = [], 0, set()
-            for doc, own in zip(batch["doc_id"], shingle_sets(list(batch["text"])), strict=True):
-                if len(own) and (key := _fingerprint(own)) not in seen:
-                    seen.add(key)
-                    rows += [(sigs, int(doc), need, len(own)) for sigs, need in signatures(own)]
-                    held += len(own)
-                    if held > BLOCK_SHINGLES:
-                        yield _scatter(_columns(rows), "sigs", slots)
-                        rows, held = [], 0
-            yield _scatter(_columns(rows), "sigs", slots)
+            yield from _packed(_signed(batch), slots, common)
 
     return run
 
 
-def _reemit(slots: int):
+def _reemit(slots: int, common: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (np.frombuffer(s, dtype=np.uint64), int(d), int(n), int(z))
-                for s, d, n, z in zip(batch["sigs"], batch["doc_id"], batch["need"], batch["size"], strict=True)
-            ]
-            yield _scatter(_columns(rows), "sigs", slots)
+            rows = zip(batch["sigs"], batch["doc_id"], batch["need"], batch["size"], strict=True)
+            yield from _packed(((np.frombuffer(s, dtype=np.uint64), int(d), int(n), int(z)) for s, d, n, z in rows), slots, common)
 
     return run
 
@@ -142,23 +170,23 @@ def _reemit(slots: int):
 def _count(slots: int):
     """Keep signatures that several sets have, with their number, and send them back by document."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = _gather(batches)
+    def run(slot: pd.DataFrame) -> pd.DataFrame:
+        held = _gather(slot)
         order = np.argsort(held["sigs"], kind="stable")
-        sigs = held["sigs"][order]
-        first = np.flatnonzero(np.concatenate([[True], sigs[1:] != sigs[:-1]])) if len(sigs) else np.zeros(0, dtype=np.int64)
+        sigs, given = held["sigs"][order], held["counts"][order]
+        first = np.flatnonzero(np.concatenate([[True], sigs[1:] != sigs[:-1]]))
         counts = np.diff(np.append(first, len(sigs)))
-        keep = np.repeat(counts > 1, counts)
-        kept = {name: held[name][order[keep]] for name in _KINDS}
-        kept["counts"] = np.repeat(counts, counts)[keep].astype(np.int32)
-        yield _scatter(kept, "docs", slots)
+        counts = np.maximum(np.repeat(counts, counts).astype(np.int32), given)
+        keep = counts > 1
+        kept = {name: held[name][order[keep]] for name in _KINDS} | {"counts": counts[keep]}
+        return _scatter(kept, kept["docs"].astype(np.uint64), slots)
 
     return run
 
 
-def _sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[dict[str, np.ndarray], int, int]]:
-    """Runs of one document's entries, rarest signature first."""
-    held = _gather(batches)
+def _sets_of(slot: pd.DataFrame) -> Iterator[tuple[dict[str, np.ndarray], int, int]]:
+    """Runs of one document's entries, rarest signature first, if they are enough for a link."""
+    held = _gather(slot)
     order = np.lexsort((held["sigs"], held["counts"], held["needs"], held["sizes"], held["docs"]))
     held = {name: values[order] for name, values in held.items()}
     new = np.zeros(len(order), dtype=bool)
@@ -170,21 +198,32 @@ def _sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[dict[str, np.nda
             yield held, int(a), int(b)
 
 
-def _regroup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = [(int(h["docs"][a]), int(h["needs"][a]), int(h["sizes"][a]), h["sigs"][a:b].tobytes()) for h, a, b in _sets_of(batches)]
-    for k in range(0, len(rows), 2000):
-        yield pd.DataFrame(rows[k : k + 2000], columns=["doc_id", "need", "size", "sigs"])
+def _regroup(slot: pd.DataFrame) -> pd.DataFrame:
+    rows = [(int(h["docs"][a]), int(h["needs"][a]), int(h["sizes"][a]), h["sigs"][a:b].tobytes()) for h, a, b in _sets_of(slot)]
+    return pd.DataFrame(rows, columns=["doc_id", "need", "size", "sigs"])
+
+
+def _rarest(slot: pd.DataFrame) -> pd.DataFrame:
+    """The signatures to look a document up by: as many of its rarest as make sure to meet one of any linked set."""
+    parts: dict[str, list[np.ndarray]] = {"sigs": [], "docs": [], "sizes": []}
+    for h, a, b in _sets_of(slot):
+        for name, values in parts.items():
+            values.append(h[name][a : b - int(h["needs"][a]) + 1])
+    sigs, docs, sizes = (np.concatenate(values or [np.zeros(0, dtype=_KINDS[name])]) for name, values in parts.items())
+    return pd.DataFrame({"sig": sigs.astype(np.int64), "doc_id": docs, "size": sizes})
 
 
-def _rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for h, a, b in _sets_of(batches):
-        b -= int(h["needs"][a]) - 1
-        yield pd.DataFrame({"sig": h["sigs"][a:b].astype(np.int64), "doc_id": h["docs"][a:b], "size": h["sizes"][a:b]})
+def _shared(blocks: DataFrame, tasks: int, slots: int) -> GroupedData:
+    """Entries by slot of their document, holding only signatures that more than one set has."""
+    counted = blocks.repartition(tasks, "slot").groupBy("slot").applyInPandas(_count(slots), _BLOCK)
+    return counted.repartition(tasks, "slot").groupBy("slot")
 
 
-def _shared(blocks: DataFrame, tasks: int, slots: int) -> DataFrame:
-    """Blocks by document, holding only signatures that more than one set has."""
-    return blocks.repartition(tasks, "slot").mapInPandas(_count(slots), _BLOCK).repartition(tasks, "slot")
+def _common_signatures(docs: DataFrame) -> np.ndarray:
+    """The most common signatures.  Which ones are found changes no result, only where entries are counted."""
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ONE_OF)) == 0)
+    seen = some.mapInPandas(_listed, "sig long, n long").groupBy("sig").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SEEN)
+    return seen.orderBy(F.desc("n"), "sig").limit(N_COMMON).toPandas()["sig"].to_numpy(dtype=np.int64).astype(np.uint64)
 
 
 def parity(own: np.ndarray) -> np.ndarray:
@@ -243,8 +282,6 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     spark: SparkSession = documents.sparkSession
     folder = new_run_dir(spark, "similar")
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = 4 * tasks
 
     described = write_table(docs.mapInPandas(_describe, "n_shingles long, key_1 long, key_2 long, doc_id long"), f"{folder}/described")
     key = ["n_shingles", "key_1", "key_2"]
@@ -252,11 +289,15 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("first_id")), f"{folder}/firsts"
     )
 
-    entries = _shared(docs.mapInPandas(_emit(slots), _BLOCK), tasks, slots)
-    entries = entries.mapInPandas(_regroup, "doc_id long, need int, size int, sigs binary")
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_SIGNATURES)
+    slots = max(4 * tasks, total // SLOT_SIGNATURES)
+    common = _common_signatures(docs)
+    entries = _shared(docs.mapInPandas(_emit(slots, common), _BLOCK), tasks, slots)
+    entries = entries.applyInPandas(_regroup, "doc_id long, need int, size int, sigs binary")
     entries = entries.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     rare = write_table(
-        _shared(entries.mapInPandas(_reemit(slots), _BLOCK), tasks, slots).mapInPandas(_rarest, "sig long, doc_id long, size int"),
+        _shared(entries.mapInPandas(_reemit(slots, common), _BLOCK), tasks, slots).applyInPandas(_rarest, "sig long, doc_id long, size int"),
         f"{folder}/rare",
     )
 

@@ -59,6 +59,17 @@ def test_groups_equal_all_pairs(spark):
     assert got == brute(rows)
 
 
+def test_common_signatures_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr(similar, "ONE_OF", 1)
+    monkeypatch.setattr(similar, "LEAST_SEEN", 3)
+    monkeypatch.setattr(similar, "SLOT_SIGNATURES", 500)
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 300)
+    rows = corpus(6)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(similar._common_signatures(df)) > 50
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(df).collect()} == brute(rows)
+
+
 def test_one_of_each_group_stays(spark):
     rows = corpus(4)
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
