@@ -89,6 +89,16 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(sets, columns=["n_shingles", "key_1", "key_2"]).assign(doc_id=batch["doc_id"].to_numpy())
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then their second ones and so on: the zeros of small numbers lie together and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def _scatter(fields: dict[str, np.ndarray], by: np.ndarray, slots: int) -> pd.DataFrame:
     """Rows of packed arrays, one for each slot that the values of ``by`` fall into."""
     slot = (mix(by) % np.uint64(slots)).astype(np.int32)
@@ -97,12 +107,12 @@ def _scatter(fields: dict[str, np.ndarray], by: np.ndarray, slots: int) -> pd.Da
     out = {"slot": slot[order][cuts]}
     for name in _KINDS:
         parts = np.split(fields[name][order], cuts[1:]) if len(order) else []
-        out[name] = [p.tobytes() for p in parts]
+        out[name] = [_planes(p) for p in parts]
     return pd.DataFrame(out)
 
 
 def _gather(slot: pd.DataFrame) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(slot[name]), dtype=kind) for name, kind in _KINDS.items()}
+    return {name: np.concatenate([_numbers(planes, kind) for planes in slot[name]]) for name, kind in _KINDS.items()}
 
 
 def _packed(rows: Iterable[tuple[np.ndarray, int, int, int]], slots: int, common: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -291,7 +301,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_SIGNATURES)
-    slots = max(4 * tasks, total // SLOT_SIGNATURES)
+    slots = 1 + total // SLOT_SIGNATURES
     common = _common_signatures(docs)
     entries = _shared(docs.mapInPandas(_emit(slots, common), _BLOCK), tasks, slots)
     entries = entries.applyInPandas(_regroup, "doc_id long, need int, size int, sigs binary")
