@@ -25,6 +25,23 @@ def tokenizer_definition(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
 
 
+#: Words by hash in ascending order, with the place and number of their ids.
+_Table = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NOTHING: _Table = (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32))
+
+
+def _merged(one: _Table, two: _Table) -> _Table:
+    """Both tables as one; no word is in both."""
+    new = np.zeros(len(one[0]) + len(two[0]), dtype=bool)
+    new[np.searchsorted(one[0], two[0]) + np.arange(len(two[0]))] = True
+    out = []
+    for a, b in zip(one, two, strict=True):
+        values = np.empty(len(new), dtype=a.dtype)
+        values[~new], values[new] = a, b
+        out.append(values)
+    return tuple(out)
+
+
 class WordTokens:
     """Encodes texts word by word; equal in result to encoding whole texts without special tokens."""
 
@@ -48,30 +65,38 @@ class WordTokens:
 
     def _clear(self) -> None:
         self._marks: dict[str, np.ndarray] = {"": np.zeros(0, dtype=np.uint32)}
-        self._keys = np.zeros(0, dtype=np.uint64)
-        self._first = np.zeros(0, dtype=np.int64)
-        self._size = np.zeros(0, dtype=np.int64)
-        self._ids = np.zeros(0, dtype=np.uint32)
+        self._ids, self._used = np.zeros(1 << 16, dtype=np.uint32), 0
+        # Most words, and the few learned last: new words need no copy of the whole table.
+        self._most = self._last = _NOTHING
 
     def _insert(self, keys: np.ndarray, ids: list[np.ndarray]) -> None:
         """Remember the ids of words that are not known yet, given by hash."""
+        if not len(keys):
+            return
+        sizes = np.array([len(i) for i in ids], dtype=np.int32)
+        end = self._used + int(sizes.sum())
+        if end > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._used], np.zeros(end, dtype=np.uint32)])
+        np.concatenate(ids, out=self._ids[self._used : end])
+        first = self._used + np.cumsum(sizes, dtype=np.int64) - sizes
+        self._used = end
         order = np.argsort(keys, kind="stable")
-        lengths = np.array([len(i) for i in ids], dtype=np.int64)
-        first = len(self._ids) + np.cumsum(lengths) - lengths
-        self._ids = np.concatenate([self._ids, *ids])
-        place = np.searchsorted(self._keys, keys[order])
-        new = np.zeros(len(self._keys) + len(keys), dtype=bool)
-        new[place + np.arange(len(keys))] = True
-        old = np.flatnonzero(~new)
-        for name, values in (("_keys", keys), ("_first", first), ("_size", lengths)):
-            merged = np.empty(len(new), dtype=values.dtype)
-            merged[old], merged[new] = getattr(self, name), values[order]
-            setattr(self, name, merged)
+        self._last = _merged(self._last, (keys[order], first[order], sizes[order]))
+        if len(self._last[0]) > 20_000 + len(self._most[0]) // 4:
+            self._most, self._last = _merged(self._most, self._last), _NOTHING
+
+    def _spans(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of words lie, and how many they are; -1 for a word that is not known."""
+        first, size = np.zeros(len(keys), dtype=np.int64), np.full(len(keys), -1, dtype=np.int64)
+        for known, starts, sizes in (self._most, self._last):
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[at] == keys
+                first[hit], size[hit] = starts[at[hit]], sizes[at[hit]]
+        return first, size
 
     def _unknown(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self._keys):
-            return np.ones(len(keys), dtype=bool)
-        return self._keys[np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)] != keys
+        return self._spans(keys)[1] < 0
 
     def _learn(self, words: list[str], keys: np.ndarray) -> None:
         """Add words with their hashes.  Marks after letters are tokens of their own."""
@@ -92,8 +117,8 @@ class WordTokens:
             self._marks[mark] = np.array(self._tokenizer.encode(mark, add_special_tokens=False).ids, dtype=np.uint32)
         marked, whole = np.flatnonzero(split & rest), np.flatnonzero(~split & rest)
         if len(marked):
-            found = np.searchsorted(self._keys, words_in([" ".join(cores[k] for k in marked)])[3])
-            spans = zip(marked, self._first[found].tolist(), self._size[found].tolist(), strict=True)
+            first, size = self._spans(words_in([" ".join(cores[k] for k in marked)])[3])
+            spans = zip(marked, first.tolist(), size.tolist(), strict=True)
             ids = [np.concatenate([self._ids[a : a + n], self._marks[words[k][len(cores[k]) :]]]) for k, a, n in spans]
             self._insert(keys[marked], ids)
         if len(whole):
@@ -103,16 +128,16 @@ class WordTokens:
     def _block(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         data, starts, stops, hashes, at = words_in(texts)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._keys) > REMEMBERED:
+        if len(self._most[0]) + len(self._last[0]) > REMEMBERED:
             self._clear()
         new = np.flatnonzero(self._unknown(keys))
         if len(new):
             words = [word.lower() if word.isascii() else word for word in (data[starts[k] : stops[k]].decode("utf-8", "replace") for k in first[new])]
             self._learn(words, keys[new])
-        found = np.searchsorted(self._keys, keys)[which]
-        sizes = self._size[found]
+        first, size = self._spans(keys)
+        sizes = size[which]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        flat = np.arange(before[-1]) + np.repeat(self._first[found] - before[:-1], sizes)
+        flat = np.arange(before[-1]) + np.repeat(first[which] - before[:-1], sizes)
         return self._ids[flat], before[at]
 
     def encode(self, texts: list[str | None]):
