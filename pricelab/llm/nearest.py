@@ -5,9 +5,10 @@ product is the smallest distance on the unit sphere.  Centroids are fitted on a
 bounded sample; every vector joins the lists of all centroids about as near as
 its nearest.  A query is compared with all centroids and reads every list that
 is not much farther than the nearest; how many these are depends on the data
-alone, so recall holds as the table grows.  Lists are cut into parts of bounded
-size, and queries of one list too, so no list or cluster of equal vectors falls
-to one task.
+alone, so recall holds as the table grows.  The nearest list is read first;
+from the others only vectors come back that are as good as its k-th best.  Lists
+are cut into parts of bounded size, and queries of one list too, so no list or
+cluster of equal vectors falls to one task.
 """
 
 from __future__ import annotations
@@ -53,11 +54,20 @@ class Centroids:
         return np.sqrt(np.maximum(2 - 2 * products, 1e-12))
 
     def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and lists: each vector's nearest list and others at its boundary."""
+        """Rows and lists: each vector's nearest list and others at its boundary.
+
+        A list is left out if its centroid is nearer to that of a chosen list than
+        to the vector: queries that read the one then mostly read the other too.
+        """
         far = self.distance(vectors @ self.points.T)
         order = np.argsort(far, axis=1, kind="stable")[:, :COPIES]
         own = np.take_along_axis(far, order, axis=1)
-        row, k = np.nonzero(own <= BOUNDARY * own[:, :1])
+        keep = own <= BOUNDARY * own[:, :1]
+        for j in range(1, order.shape[1]):
+            for i in range(j):
+                apart = self.distance(np.einsum("nd,nd->n", self.points[order[:, i]], self.points[order[:, j]]))
+                keep[:, j] &= ~(keep[:, i] & (apart < own[:, j]))
+        row, k = np.nonzero(keep)
         return row, order[row, k]
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,15 +95,21 @@ def _assign(index: Centroids, longest: float, queries: bool):
             if queries:
                 unit = np.hstack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros((len(vectors), 1))])
                 row, lists = index.near(unit)
+                first = lists == np.argmax(unit @ index.points.T, axis=1)[row]
             else:
                 row, lists = index.lists_of(_unit(vectors, longest))
+                first = np.zeros(len(row), dtype=bool)
+            ids = batch["id"].to_numpy()
             for a in range(0, len(row), 20_000):
-                yield pd.DataFrame({"list": lists[a : a + 20_000], "id": batch["id"].to_numpy()[row[a : a + 20_000]], "vector": [batch["vector"].iloc[r] for r in row[a : a + 20_000]]})
+                some = slice(a, a + 20_000)
+                yield pd.DataFrame({"list": lists[some], "id": ids[row[some]], "vector": [batch["vector"].iloc[r] for r in row[some]], "first": first[some]})
 
     return run
 
 
 def _meet(k: int):
+    """The ``k`` best vectors of a part of a list for each query, if they reach its score ``least``."""
+
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype=float)})
         if not len(vectors) or not len(queries):
@@ -108,13 +124,32 @@ def _meet(k: int):
             scores[some["id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             top = np.take_along_axis(scores, best, axis=1)
-            row, col = np.nonzero(np.isfinite(top))
+            row, col = np.nonzero(np.isfinite(top) & (top >= some["least"].to_numpy()[:, None]))
             out.append(pd.DataFrame({"query_id": some["id"].to_numpy()[row], "vec_id": ids[best[row, col]], "score": top[row, col]}))
         return pd.concat(out)
 
     return run
 
 
+def _read(lists: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the best vectors in the lists that ``asked`` names."""
+    parts = lists.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    blocks = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cut = F.broadcast(parts.join(blocks, "list"))  # at most MOST_LISTS rows
+    own_part, own_block = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    left = lists.join(cut, "list").select("list", own_part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector")
+    right = asked.join(cut, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), own_block.alias("block"), "id", "vector", "least")
+    key = ["list", "part", "block"]
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_meet(k), "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of the ``k`` best; a vector found in several lists counts once."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(embeddings: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row where ``queries`` holds, its ``k`` nearest other rows found.
 
@@ -138,18 +173,11 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 20, id_col: str = "
     sample = _unit(np.stack(drawn["vector"].to_numpy()).astype(float), sizes.longest)
     index = Centroids(sample, max(1, min(MOST_LISTS, -(-sizes.n // LIST_SIZE))))
 
-    listed = "list int, id long, vector array<double>"
+    listed = "list int, id long, vector array<double>, first boolean"
     lists = write_table(rows.select("id", "vector").mapInPandas(_assign(index, sizes.longest, False), listed), f"{folder}/lists")
     asked = write_table(rows.where("asks").select("id", "vector").mapInPandas(_assign(index, sizes.longest, True), listed), f"{folder}/asked")
-    parts = lists.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    blocks = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # At most MOST_LISTS rows.
-    cut = F.broadcast(write_table(parts.join(blocks, "list"), f"{folder}/cut"))
-    own_part, own_block = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    left = lists.join(cut, "list").select("list", own_part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector")
-    right = asked.join(cut, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), own_block.alias("block"), "id", "vector")
-    key = ["list", "part", "block"]
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_meet(k), "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    anything = F.lit(float("-inf"))
+    near = write_table(_best(_read(lists, asked.where("first").withColumn("least", anything), k), k), f"{folder}/near")
+    least = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    others = asked.where("NOT first").join(least, "id", "left").withColumn("least", F.coalesce("least", anything))
+    return _best(near.drop("rank").union(_read(lists, others, k)), k)
