@@ -82,7 +82,7 @@ def _predict(model: Backoff):
             langs, scores = [], []
             for text in batch["text"]:
                 words = _WORD.findall((text or "").lower())
-                if not model.langs or not any(map(str.isalpha, words)):
+                if not model.langs or not any(any(map(str.isalpha, word)) for word in words):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -50,6 +50,9 @@ def test_language_of_held_out_texts(spark):
     assert len(got) == len(rows) + len(ODD)
     assert sum(found[i] == lang for i, _, lang, _ in rows) >= 0.98 * len(rows)
     assert {found[i] for i in (10_000, 10_001, 10_002, 10_003)} == {"und"}
+    mixed = docs.withColumn("text", F.when(F.col("doc_id") == 10_000, "H₂O m²").otherwise(F.when(F.col("doc_id") == 10_001, "² ½").otherwise(F.col("text"))))
+    found = {r.doc_id: r.lang_pred for r in predict_language(mixed, F.col("doc_id") % 3 != 1).collect()}
+    assert found[10_000] != "und" and found[10_001] == "und"
     assert {r.lang_pred for r in predict_language(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
