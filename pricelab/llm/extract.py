@@ -8,28 +8,38 @@ that ``training_pages`` lays out at random, with blocks of known kind.
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelab.llm.blocks import Block, page_blocks
+from pricelab.llm.blocks import Block, Element, page_blocks
 
-PATH, WORDS, HIDDEN = 96, 16, 24
-_INPUT = PATH + WORDS + 6
+PATH, WORDS, HIDDEN = 251, 16, 24
+#: Elements with an input of their own beside the hashed path.
+_LANDMARKS = ("article", "main", "nav", "header", "footer", "aside", "form", "menu")
+_INPUT = PATH + WORDS + 2 * len(_LANDMARKS) + 8
 
 _CONTENT = ["article", "main", "article", 'div class="content"', 'div class="article-body"', 'div id="main-content"', 'div class="post"', 'div class="entry"', 'div class="story text"', 'section class="body"', "div", 'div class="page"']
 _OTHER = ["nav", "header", "footer", "aside", "form", "menu", *(f'{tag} class="{word}"' for tag in ("div", "section", "ul", "div") for word in (
     "ad", "ads", "advert", "advertisement", "sponsored", "banner", "promo", "menu", "nav", "navbar", "navigation", "breadcrumb", "sidebar", "widget", "header",
     "footer", "masthead", "copyright", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search",
-    "share", "social", "related", "recommended", "comments", "comment", "replies", "reply", "respond", "discussion", "tags", "pagination"))]
+    "share", "social", "related", "recommended", "comments", "comment", "replies", "reply", "respond", "discussion", "feedback", "reactions", "tags", "pagination",
+    "werbung", "anzeige", "kommentare", "kommentar", "hinweis", "commentaires", "publicite", "comentarios", "publicidad", "commenti", "reacties"))]
+#: Class names of readers' comments.
+_TALK = "comments comment replies reply respond discussion feedback reactions reviews kommentare kommentar leserkommentare commentaires comentarios commenti reacties".split()
 #: Class names that say nothing of what an element holds.
 _NEUTRAL = "row col grid flex inner outer wrap wrapper container box item block layout css sm md lg xl mt mb px py w h full auto center left right dark light text font bold theme js module component region slot".split()
+#: Markup of single texts in either part.
+_MAIN_SHAPES = ["<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<ul><li>{}</li></ul>", "<ul><li>{}</li><li>{}</li></ul>", "<ol><li>{}<li>{}<li>{}</ol>", "<table><tr><td>{}</td><td>{}</td></tr></table>", "<div>{}</div>", "<section><h2>{}</h2><p>{}</p></section>", "<blockquote>{}</blockquote>"]
+_OTHER_SHAPES = ["<p>{}</p>", '<li><a href="/x">{}</a></li>', '<a href="#">{}</a>', "<div>{}</div>", "{}"]
 #: Private-use characters that mark a made-up block as other text or main text.
 _MARK = "\ue000\ue001"
 
@@ -39,28 +49,66 @@ def _hash(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Signed hashes of all parts of a tag path; a part that recurs counts by the logarithm of its number."""
-    out = np.zeros(PATH, dtype=np.float32)
-    for part, n in Counter(path).items():
-        h, weight = _hash(part), 1 + np.log(n)
-        out[h % PATH] += weight if h & 0x10000 else -weight
-        out[(h >> 17) % PATH] += weight if h & 0x8000 else -weight
-    return out
+class _PathVector:
+    """Signed hashes of all names around a place in the page; a name that recurs counts by the logarithm of its number.
+
+    Going from block to block changes only what was closed and opened in between,
+    so deep pages take linear time.
+    """
+
+    def __init__(self) -> None:
+        self.vector = np.zeros(PATH)
+        self._at: Element | None = None
+        self._counts: Counter = Counter()
+        #: Elements closed and opened by the latest move.
+        self.left = self.entered = 0
+
+    def landmarks(self) -> list[bool]:
+        return [self._counts[name] > 0 for name in _LANDMARKS]
+
+    def _count(self, names: tuple[str, ...], by: int) -> None:
+        for name in names:
+            if name in ("html", "body"):  # around everything, or left out by the author
+                continue
+            old = self._counts[name]
+            new = self._counts[name] = old + by
+            weight = (1 + log(new) if new else 0.0) - (1 + log(old) if old else 0.0)
+            h = _hash(name)
+            self.vector[h % PATH] += weight if h & 0x10000 else -weight
+            self.vector[(h >> 17) % PATH] += weight if h & 0x8000 else -weight
+
+    def move(self, to: Element) -> np.ndarray:
+        """The vector at ``to``."""
+        entered, at, common = [], self._at, to
+        while at is not common:
+            if at is not None and (common is None or at.depth >= common.depth):
+                self._count(at.names, -1)
+                at = at.around
+            else:
+                entered.append(common)
+                common = common.around
+        for element in reversed(entered):
+            self._count(element.names, 1)
+        self.left, self.entered = (self._at.depth if self._at else 0) - (common.depth if common else 0), len(entered)
+        self._at = to
+        return self.vector
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """One row a block: signed hashes of path parts and of words, length, links, marks and place."""
+    """One row a block: signed hashes of path parts and of words, landmarks around it and those elsewhere on the page, elements closed and opened before it, length, links, marks and place."""
     out = np.zeros((len(blocks), _INPUT), dtype=np.float32)
-    paths: dict[tuple[str, ...], np.ndarray] = {}
+    path = _PathVector()
     for k, block in enumerate(blocks):
-        if block.path not in paths:
-            paths[block.path] = _path_vector(block.path)
-        out[k, :PATH] = paths[block.path]
+        out[k, :PATH] = path.move(block.inside)
+        out[k, PATH + WORDS : PATH + WORDS + len(_LANDMARKS)] = path.landmarks()
+        out[k, -8:-6] = np.log1p(path.left), np.log1p(path.entered)
         h = np.fromiter(map(_hash, block.text.split(" ")), dtype=np.int64)
         out[k, PATH : PATH + WORDS] = np.bincount(h % WORDS, np.where(h & 0x10000, 1, -1), WORDS) / len(h)
         size = len(block.text)
         out[k, -6:] = np.log1p(size) / 6, block.linked / size, min(1.0, 10 * (block.text.count(".") + block.text.count(",")) / size), k / len(blocks), block.text[-1] in ".!?", 1
+    if blocks:
+        own = out[:, PATH + WORDS : PATH + WORDS + len(_LANDMARKS)]
+        out[:, PATH + WORDS + len(_LANDMARKS) : -8] = own.max(axis=0) - own
     return out
 
 
@@ -77,25 +125,37 @@ def training_pages(count: int, seed: int = 7, nested: float = 0.3) -> Iterator[t
         made = ("".join(rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiouéö") for _ in range(rng.randrange(1, 5))) for _ in range(n))
         return " ".join(w + rng.choice(["", "", "", "", "", ",", "."]) for w in made).capitalize() + rng.choice([".", ".", ""])
 
-    def part(tag: str, label: int, many: bool) -> str:
+    def part(tag: str, label: int, many: bool, talk: bool = False) -> str:
         mark, out = _MARK[label], []
-        if label and rng.random() < 0.8:
-            out.append(f"<h{rng.randrange(1, 4)}>{mark}{words(rng.randrange(2, 14))}</h1>")
+        if rng.random() < (0.8 if label else 0.3):
+            level = rng.randrange(1, 4) if label else rng.randrange(2, 5)
+            out.append(f"<h{level}>{mark}{words(rng.randrange(2, 14) if label else rng.randrange(1, 4))}</h{level}>")
         for _ in range(rng.randrange(1, 14 if many else 5)):
-            n = rng.choice([1, 3, 8, 30, 90]) if label or rng.random() < 0.35 else rng.randrange(1, 9)
-            shape = rng.choice(["<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<li>{}</li>", "<div>{}</div>", "<blockquote>{}</blockquote>"] if label else ["<p>{}</p>", '<li><a href="/x">{}</a></li>', '<a href="#">{}</a>', "<div>{}</div>", "{}"])
-            out.append(shape.format(mark + words(n)))
+            n = rng.choice([1, 3, 8, 30, 90]) if label or talk or rng.random() < 0.35 else rng.randrange(1, 9)
+            shape = rng.choice(_MAIN_SHAPES if label else _OTHER_SHAPES)
+            out.append(re.sub("{}", lambda _: mark + words(n), shape))
         depth = rng.randrange(4, 16) if deep else 0
         inner = "".join(f'<div class="{" ".join(rng.choices(_NEUTRAL, k=rng.randrange(1, 8)))}">' for _ in range(depth))
         return f"<{tag}>{inner}{''.join(out)}{'</div>' * depth}</{tag.split()[0]}>"
 
+    def other() -> str:
+        """An element around other text.  Many class names are unknown words, so that structure decides."""
+        tag = rng.choice(_OTHER)
+        if "class" not in tag or rng.random() < 0.5:
+            return tag
+        names = " ".join("".join(rng.choices("abcdefghiklmnoprstuvwz", k=rng.randrange(3, 12))) for _ in range(rng.randrange(1, 3)))
+        return f'{rng.choice(["div", "section", "ul"])} {rng.choice(["class", "id"])}="{names}"'
+
     for _ in range(count):
         deep = rng.random() < nested
-        before = [part(rng.choice(_OTHER), 0, False) for _ in range(rng.randrange(0, 5))]
-        after = [part(rng.choice(_OTHER), 0, rng.random() < 0.3) for _ in range(rng.randrange(0, 5))]
+        before = [part(other(), 0, False) for _ in range(rng.randrange(0, 5))]
+        after = [part(other(), 0, rng.random() < 0.3) for _ in range(rng.randrange(0, 5))]
         main = part(rng.choice(_CONTENT), 1, True)
-        if rng.random() < 0.4:
-            main = main[: main.rindex("</")] + part(rng.choice(_OTHER), 0, False) + main[main.rindex("</") :]
+        if rng.random() < 0.5:
+            # Readers' comments inside the article are as wordy as it is.
+            talk = rng.random() < 0.6
+            tag = f'{rng.choice(["div", "section"])} {rng.choice(["class", "id"])}="{rng.choice(["", "user ", "list "])}{rng.choice(_TALK)}"' if talk and rng.random() < 0.8 else other()
+            main = main[: main.rindex("</")] + part(tag, 0, rng.random() < 0.5, talk) + main[main.rindex("</") :]
         if rng.random() < 0.4:
             main = f'<div class="{rng.choice(["wrapper", "container", "page", "site", "layout", "row"])}">{main}</div>'
         found = [b for b in page_blocks("<html><body>" + "".join([*before, main, *after])) if b.text[0] in _MARK]
@@ -109,12 +169,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class BlockLabeller:
-    """A bidirectional LSTM with one logistic output a block."""
+    """A bidirectional LSTM with one logistic output a block, which also sees the block's own inputs."""
 
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.p = {f"{w}{d}": rng.normal(0, 1 / np.sqrt(n), (n, 4 * HIDDEN)).astype(np.float32) for d in "fb" for w, n in (("x", _INPUT), ("h", HIDDEN))}
-        self.p["out"] = rng.normal(0, 0.2, 2 * HIDDEN + 1).astype(np.float32)
+        self.p["out"] = rng.normal(0, 0.2, 2 * HIDDEN + _INPUT + 1).astype(np.float32)
 
     def _run(self, x: np.ndarray, mask: np.ndarray, d: str, keep: list | None = None) -> np.ndarray:
         """Hidden states (time, page, HIDDEN); past a page's end the state stays as it was."""
@@ -156,7 +216,7 @@ class BlockLabeller:
             x[: len(page), k], mask[: len(page), k] = page, 1
         return x, mask
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 8, batch: int = 50) -> BlockLabeller:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 8, batch: int = 40) -> BlockLabeller:
         order = sorted(range(len(pages)), key=lambda k: len(pages[k]))
         groups = [order[a : a + batch] for a in range(0, len(order), batch)]
         mean, square, step = {k: 0 * w for k, w in self.p.items()}, {k: 0 * w for k, w in self.p.items()}, 0
@@ -165,19 +225,20 @@ class BlockLabeller:
             rng.shuffle(groups)
             for group in groups:
                 step += 1
+                rate = 0.015 * (1 - 0.95 * step / (epochs * len(groups)))
                 x, mask = self._padded([pages[k] for k in group])
                 y = np.zeros_like(mask)
                 for j, k in enumerate(group):
                     y[: len(labels[k]), j] = labels[k]
                 kept = {"f": [], "b": []}
-                h = np.concatenate([self._run(x, mask, d, kept[d]) for d in "fb"], axis=2)
+                h = np.concatenate([*(self._run(x, mask, d, kept[d]) for d in "fb"), x], axis=2)
                 off = (_sigmoid(h @ self.p["out"][:-1] + self.p["out"][-1]) - y) * mask / mask.sum()
                 slopes = {"out": np.append(np.einsum("tb,tbh->h", off, h), off.sum())}
                 back = off[:, :, None] * self.p["out"][:-1]
-                slopes |= self._back(x, kept["f"], back[:, :, :HIDDEN], "f") | self._back(x, kept["b"], back[:, :, HIDDEN:], "b")
+                slopes |= self._back(x, kept["f"], back[:, :, :HIDDEN], "f") | self._back(x, kept["b"], back[:, :, HIDDEN : 2 * HIDDEN], "b")
                 for k, s in slopes.items():
                     mean[k], square[k] = 0.9 * mean[k] + 0.1 * s, 0.99 * square[k] + 0.01 * s**2
-                    self.p[k] = (self.p[k] - 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                    self.p[k] = (self.p[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return self
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
@@ -189,7 +250,7 @@ class BlockLabeller:
             take = max(1, min(256, 20_000 // len(pages[order[-1]])))
             group, order = order[-take:], order[:-take]
             x, mask = self._padded([pages[k] for k in group])
-            h = np.concatenate([self._run(x, mask, d) for d in "fb"], axis=2)
+            h = np.concatenate([*(self._run(x, mask, d) for d in "fb"), x], axis=2)
             y = _sigmoid(h @ self.p["out"][:-1] + self.p["out"][-1])
             for j, k in enumerate(group):
                 out[k] = y[: len(pages[k]), j]
@@ -197,7 +258,7 @@ class BlockLabeller:
 
 
 @lru_cache(maxsize=1)
-def trained_labeller(pages: int = 1_200) -> BlockLabeller:
+def trained_labeller(pages: int = 2_400) -> BlockLabeller:
     """The labeller, trained anew in each process that asks for it."""
     made = list(training_pages(pages))
     return BlockLabeller().fit([block_vectors(b) for b, _ in made], [y for _, y in made])

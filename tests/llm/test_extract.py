@@ -46,6 +46,32 @@ def test_all_of_a_block_counts():
     assert (block_vectors(pair[:1]) != block_vectors(pair[1:])).any()
 
 
+def _main(html: str) -> list[str]:
+    blocks = page_blocks(html)
+    return [b.text for b, c in zip(blocks, trained_labeller().label([block_vectors(blocks)])[0], strict=True) if c >= 0.5]
+
+
+def test_structure_decides_under_unknown_class_names():
+    article = "<h1>Die Flüsse</h1><p>Der erste Absatz ist lang genug, um gelesen zu werden.</p><ul><li>Rot</li><li>Blau</li></ul>"
+    talk = "<p>Ein Leser schreibt, dass ihm der Beitrag sehr gut gefallen hat, und fragt nach mehr.</p>" * 2
+    want = ["Die Flüsse", "Der erste Absatz ist lang genug, um gelesen zu werden.", "Rot", "Blau"]
+    advert = '<nav><a href="/">Start</a></nav><div class="werbung"><p>Jetzt kaufen, nur heute!</p></div>'
+    assert _main(f'{advert}<article>{article}</article><div class="meinungen">{talk}</div><footer>Impressum</footer>') == want
+    assert _main(f'{advert}<article>{article}<section id="user-feedback">{talk}</section></article><footer>Impressum</footer>') == want
+
+
+def test_very_deep_pages_take_linear_time():
+    blocks = page_blocks('<div class="a b">x' * 50_000)
+    assert len(blocks) == len(block_vectors(blocks)) == 50_000
+    assert len(page_blocks("<div>" * 50_000 + "x</section>" * 50_000)) == 50_000
+    ends = page_blocks("<main><p>one</p><div><b>two</b></div></main>three")
+    assert [b.path for b in ends] == [("main", "p"), ("main", "div"), ()]
+
+
+def test_formulas_and_drawings_keep_their_text():
+    assert [b.text for b in page_blocks("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><svg><title>t</title><text>Label</text></svg>")] == ["So x=2 holds.", "Label"]
+
+
 def test_main_text_of_rows(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (None, "v", "", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
