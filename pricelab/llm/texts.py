@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pricelab.storage import new_run_dir, write_table
 
-#: Up to this many keys (12 bytes each) are broadcast to pick rows; more are joined by a shuffle.
-BROADCAST_KEYS = 2_000_000
+#: Tables of up to this many bytes, written as JSON, are broadcast to pick rows; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 100_000_000
 
 #: Names of the two columns that identify a text by 96 bits of hash.
 TEXT_KEY = ["text_key_1", "text_key_2"]
@@ -20,8 +20,9 @@ def text_key(text: Column) -> list[Column]:
 
 
 def small_side(keys: DataFrame) -> DataFrame:
-    """``keys`` (a written table) with a broadcast hint if it is small enough for one."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    """``keys`` (a written table) with a broadcast hint if all its values, arrays included, are small enough for one."""
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
 
 
 def ascii_lower(text: Column) -> Column:

@@ -16,8 +16,6 @@ from pricelab.llm.texts import labelled_sample
 
 #: Labelled texts that the linear model is fitted on, at most.
 SAMPLE = 12_000
-#: Word features kept, those that tell the classes apart most clearly.
-FEATURES = 3_000
 #: Tokens a task remembers before it starts anew.
 REMEMBERED = 300_000
 
@@ -81,7 +79,8 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Weights by feature from ``labelled`` (``text``, ``label`` 0/1), and the constant under the empty string.
 
     Features must be at least three times as common in toxic texts and pass a
-    likelihood-ratio test.  Without texts of both classes only the constant is set.
+    likelihood-ratio test; all that do are kept, and the size of the sample bounds
+    their number.  Without texts of both classes only the constant is set.
     """
     total = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("hits")).first()
     n, hits = total.n, int(total.hits or 0)
@@ -92,7 +91,7 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     rest = F.col("n") - F.col("hits")
     gain = 2 * (F.col("hits") * F.log(F.col("hits") / (F.col("n") * share)) + F.when(rest > 0, rest * F.log(rest / (F.col("n") * (1 - share)))).otherwise(0))
     telling = seen.where((F.col("hits") >= 3) & (F.col("hits") * (n - hits) > 3 * rest * hits)).withColumn("gain", gain).where("gain > 12")
-    features = [r.feature for r in telling.orderBy(F.desc("gain"), "feature").limit(FEATURES).collect()]
+    features = [r.feature for r in telling.orderBy(F.desc("gain"), "feature").collect()]
     rows = labelled.mapInPandas(_present(model, features), "label int, found array<int>").toPandas()
     weights = _fit([np.asarray(f, dtype=np.int64) for f in rows["found"]], rows["label"].to_numpy(dtype=float), len(features))
     return dict(zip([*features, ""], weights.tolist(), strict=True))
