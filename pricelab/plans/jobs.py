@@ -30,9 +30,12 @@ from pricelab.operators.reports import (
     residuals as residuals_table,
 )
 from pricelab.operators.signals import indicator_signals as signal_starts
+from pricelab.operators.strategies import strategy_results, strategy_trades
 from pricelab.plans import flows
 from pricelab.plans.single import single_series_model
 from pricelab.schemas import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES
+from pricelab.sources import bar_versions as versions
+from pricelab.sources import catch_up
 from pricelab.sources import coverage
 from pricelab.sources.compaction import compacted
 from pricelab.sources import fetch as fetching
@@ -229,6 +232,18 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily bar with the periods in which its values were the known ones."""
+    return versions.bar_versions(pl.explode_entries(_parsed(spark, data_dir)))
+
+
+def catch_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to request so that no watched symbol lacks trading days."""
+    known = repaired(_history(spark, data_dir), _bars(spark, data_dir)).select("symbol", "date")
+    known = write_table(known, f"{new_run_dir(spark, 'catch_up')}/known")
+    return catch_up.catch_up_requests(fetch_request_list(spark, data_dir), known)
+
+
 # Preparation -------------------------------------------------------------
 
 
@@ -301,6 +316,13 @@ def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_starts(_features(spark, data_dir))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading on the signals would have brought, against holding; the trades are written."""
+    out = new_run_dir(spark, "strategies")
+    features = write_table(_features(spark, data_dir), f"{out}/features")
+    return strategy_results(write_table(strategy_trades(features), f"{out}/trades"), features)
+
+
 # Models ------------------------------------------------------------------
 
 
