@@ -103,8 +103,8 @@ def read_parts(spark: SparkSession, table: str, folders: Iterable[str], schema:
 
 
 def _by_part(rows: DataFrame, part: Column) -> DataFrame:
-    """Rows of a part brought together, in as many partitions as their size needs."""
-    return rows.hint("rebalance", part)
+    """Rows with their part, and those of a part brought together in as many partitions as their size needs."""
+    return rows.withColumn(_PART, part.cast("string")).hint("rebalance", F.col(_PART))
 
 
 def merge_rows(rows: DataFrame, table: str, keys: list[str], part: Column, notes: dict[str, int] | None = None) -> Version:
@@ -117,10 +117,10 @@ def merge_rows(rows: DataFrame, table: str, keys: list[str], part: Column, notes
     spark, schema = rows.sparkSession, rows.schema
     before = read_version(spark, table) if path_exists(spark, f"{table}/versions") else None
     parts = dict(before.parts) if before else {}
-    changed = write_parts(_by_part(rows, part), table, part)
+    changed = write_parts(_by_part(rows, part), table, F.col(_PART))
     old = [parts[name] for name in changed if name in parts]
     if old:
         fresh = read_parts(spark, table, changed.values(), schema)
         kept = read_parts(spark, table, old, schema).join(fresh.select(*keys), keys, "left_anti")
-        changed = write_parts(_by_part(kept.union(fresh), part), table, part)
+        changed = write_parts(_by_part(kept.union(fresh), part), table, F.col(_PART))
     return publish(spark, table, before, {**parts, **changed}, notes)

@@ -95,7 +95,7 @@ def start_bar_streams(
     bars_q = (
         chosen.writeStream.queryName(f"bars-{abs(hash(state_dir))}")
         .outputMode("update")
-        .foreachBatch(merging_writer(f"{state_dir}/bars", ["symbol", "date"], F.date_format("date", "yyyy-MM")))
+        .foreachBatch(merging_writer(spark, f"{state_dir}/bars", ["symbol", "date"], F.date_format("date", "yyyy-MM")))
         .option("checkpointLocation", f"{state_dir}/checkpoints/bars")
         .trigger(**_trigger(available_now))
         .start()

@@ -7,6 +7,8 @@ the same step, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,14 +25,20 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def merging_writer(table: str, keys: list[str], part: Column):
-    """A ``foreachBatch`` function that merges each batch into ``table`` by key; see ``merge_rows``."""
+def merging_writer(spark: SparkSession, table: str, keys: list[str], part: Column):
+    """A ``foreachBatch`` function that merges each batch into ``table`` by key; see ``merge_rows``.
+
+    A stream with state runs without adaptive execution, so that each of its tasks
+    would write a file for every part it has a row of.  The batch is written as it
+    comes first, and merged from there in the session ``spark``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if path_exists(spark, f"{table}/versions") and read_version(spark, table).notes["batch"] >= batch_id:
             return
-        merge_rows(batch, table, keys, part, {"batch": batch_id})
+        path = f"{table}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(path)
+        merge_rows(spark.read.schema(batch.schema).parquet(path), table, keys, part, {"batch": batch_id})
 
     return write
 

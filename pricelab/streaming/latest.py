@@ -153,7 +153,7 @@ def start_latest_stream(
     return (
         latest.writeStream.queryName(f"latest-{abs(hash(state_dir))}")
         .outputMode("update")
-        .foreachBatch(merging_writer(f"{state_dir}/latest", ["symbol"], F.lit("all")))
+        .foreachBatch(merging_writer(spark, f"{state_dir}/latest", ["symbol"], F.lit("all")))
         .option("checkpointLocation", f"{state_dir}/checkpoints/latest")
         .trigger(**trigger)
         .start()

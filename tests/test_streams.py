@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 
 from pricelab.sources import history as hist
+from pricelab.sources.versions import read_version
 from pricelab.streaming.bars import current_bars, run_bars_stream
 from pricelab.streaming.history import run_history_stream
 from tests.helpers import bars_frame, body, payload_frame, quote
@@ -54,3 +56,15 @@ def test_bars_are_kept_by_key(spark, scratch):
                 best[symbol, d] = max(best.get((symbol, d), ("", 0)), (fetched, number))
         got = current_bars(spark, state).collect()
         assert {(r.symbol, r.date.day): r.close for r in got} == {k: float(f"{n}.{k[1]:02d}") for k, (_, n) in best.items()} and len(got) == len(best)
+
+
+def test_a_batch_writes_one_file_a_month(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    series = {f"2024-{m:02d}-{d:02d}": quote(f"{m}.{d}") for m in (1, 2, 3) for d in range(1, 21)}
+    rows = [(n, f"S{n}", "2024-04-01T00:00:00", 200, body(series, f"S{n}")) for n in range(12)]
+    for some in (rows[:8], rows[8:]):
+        payload_frame(spark, some).write.mode("append").parquet(landing)
+        assert run_bars_stream(spark, landing, state).count() == 60 * (some[-1][0] + 1)
+    folders = read_version(spark, f"{state}/bars").parts
+    assert sorted(folders) == ["2024-01", "2024-02", "2024-03"]
+    assert all(len(glob.glob(f"{state}/bars/{folder}/*.parquet")) == 1 for folder in folders.values())
