@@ -222,3 +222,13 @@ def test_next_close_is_forecast_from_all_bars(spark, data_root):
         assert (got[s]["date"], got[s]["n_train"]) == (date, n) and approx(got[s]["forecast"], forecast, 1e-6)
     doubled = {r["symbol"]: r["forecast"] for r in flows.next_close_forecasts(bars.withColumn("close", F.col("close") * 2)).collect()}
     assert all(approx(doubled[s], 2 * got[s]["forecast"], 1e-6) for s in got)
+
+
+def test_short_series_are_fitted_without_a_data_frame_each(spark):
+    rows = spark.range(40).selectExpr(
+        "concat('S', id % 2) AS symbol", "date_add(date'2023-12-20', cast(id AS int)) AS date", "array(cast(id AS double)) AS features", "3.0D * id + id % 2 AS close"
+    )
+    models = m.fit_linear(rows, 1)
+    assert "FlatMapGroupsInPandas" not in models._jdf.queryExecution().executedPlan().toString()
+    got = {r.symbol: (r.n_train, r["rank"], round(r.intercept, 6), round(r.coefficients[0], 6)) for r in models.collect()}
+    assert got == {"S0": (20, 1, 0.0, 3.0), "S1": (20, 1, 1.0, 3.0)}
