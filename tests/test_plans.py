@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pricelab.operators import indicators as ind
 from pricelab.plans import flows, jobs
 from pricelab.sources import history as hist
+from tests.helpers import bars_frame, d
 
 
 def plan_of(df) -> str:
@@ -51,3 +53,11 @@ def test_body_is_parsed_once_per_row(spark, data_root):
     plan = plan_of(jobs._bars(spark, f"{data_root}/sf0.001"))
     # Other parses read parts of a body, and only where an entry is no object.
     assert plan.count("from_json(ArrayType(") == 1
+
+
+def test_models_are_fitted_once_for_their_summaries(spark):
+    start = d("2024-01-01")
+    bars = bars_frame(spark, [("AAA", str(start + dt.timedelta(days=i)), 10.0 + i * i % 11, 5.0 + i % 3) for i in range(60)])
+    for summary in (flows.next_day_summary(flows.filled_features(bars)), flows.leak_free_summary(bars)):
+        assert [r.symbol for r in summary.collect()] == ["AAA"]
+        assert "FlatMapGroups" not in summary._jdf.queryExecution().optimizedPlan().toString()
