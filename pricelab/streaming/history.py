@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelab.functions import numeric
 from pricelab.operators.indicators import with_calendar
 from pricelab.operators.layout import layout
-from pricelab.schemas import BAR_DDL
+from pricelab.schemas import BAR_DDL, BAR_FIELDS
 from pricelab.sources.history import LAYOUT, high_water_marks, read_history
 from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
 from pricelab.sources.versions import publish, read_parts, read_version, write_parts
@@ -115,7 +115,7 @@ def start_history_stream(
     """Start the query that appends new bars to the history ``target``."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     marks = initial_marks(spark, target, state_dir)
-    entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger))))
+    entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger), fields=BAR_FIELDS)))
     rows = entries.select("symbol", "date", numeric("close").alias("close"), numeric("volume").alias("volume"), "landed_at", "payload_id", "pos")
     # Marks only move up, so entries up to the first one can never be appended.
     rows = rows.join(marks, "symbol", "left").where("max_date IS NULL OR date > max_date").drop("max_date")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricelab.functions import numeric
+from pricelab.schemas import BAR_FIELDS
 from pricelab.sources.payloads import explode_entries, parse_payloads, valid_entries
 from pricelab.streaming.common import (
     landing_stream,
@@ -137,7 +138,7 @@ def start_latest_stream(
 ) -> StreamingQuery:
     """Start the query maintaining the latest-indicator table."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger))))
+    entries = valid_entries(explode_entries(parse_payloads(landing_stream(spark, landing, max_files_per_trigger), fields=BAR_FIELDS)))
     rows = entries.select(
         "symbol",
         F.unix_date("date").alias("day"),

@@ -182,3 +182,16 @@ def test_only_complete_objects_and_decimal_text_pass(spark):
     texts = [("NaN",), ("Infinity",), ("1d",), ("1.5f",), ("0x1p3",), ("n/a",), ("",), (None,)]
     df = spark.createDataFrame([*texts, (" 2.5 ",), ("-3",)], "t string")
     assert [r.v for r in df.select(numeric("t").alias("v")).collect()] == [None] * len(texts) + [2.5, -3.0]
+
+
+def test_bars_parse_only_the_fields_they_hold(spark):
+    frame = payload_frame(spark, [(1, "AAA", "2024-01-03T00:00:00", 200, body({"2024-01-02": quote("3.5", "7")}))])
+    bars = pl.payload_bars(frame)
+    assert [(r.close, r.volume) for r in bars.collect()] == [(3.5, 7.0)]
+    plan = bars._jdf.queryExecution().optimizedPlan().toString()
+    assert "4. close" in plan and "1. open" not in plan
+
+
+def test_date_key_before_a_line_end_is_refused(spark):
+    frame = payload_frame(spark, [(1, "AAA", "2024-01-03T00:00:00", 200, body({"2024-01-02\n": quote("3.5"), "2024-02-30": quote("1.0")}))])
+    assert pl.payload_bars(frame).count() == 0
