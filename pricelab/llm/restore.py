@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.shingles import blocks
+from pricelab.llm.texts import tidy
 
 #: Characters and the letters that they may stand for.
 STANDS_FOR = {
@@ -39,6 +40,7 @@ MARGIN = 4.0
 LONGEST = 40
 
 
+@tidy
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(_SYMBOLS**3, dtype=np.int64)
     for batch in batches:

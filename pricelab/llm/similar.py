@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from pricelab.llm.links import components
 from pricelab.llm.shingles import mix, shingle_sets
+from pricelab.llm.texts import tidy
 from pricelab.storage import new_run_dir, write_table
 
 #: Linked when 100 * intersection >= PERCENT * union.
@@ -83,6 +84,7 @@ def _fingerprint(own: np.ndarray) -> tuple[int, int]:
     return int(own.sum().astype(np.int64)), int(mix(own).sum().astype(np.int64))
 
 
+@tidy
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [(len(own), *_fingerprint(own)) for own in shingle_sets(list(batch["text"]))]
@@ -153,6 +155,7 @@ def _signed(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, int, int, int]]:
                 yield sigs, int(doc), need, len(own)
 
 
+@tidy
 def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every signature with the number of texts in the batch that have it."""
     for batch in batches:
@@ -161,6 +164,7 @@ def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _emit(slots: int, common: np.ndarray):
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield from _packed(_signed(batch), slots, common)
@@ -169,6 +173,7 @@ def _emit(slots: int, common: np.ndarray):
 
 
 def _reemit(slots: int, common: np.ndarray):
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = zip(batch["sigs"], batch["doc_id"], batch["need"], batch["size"], strict=True)
@@ -246,12 +251,14 @@ def parity(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+@tidy
 def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc, own in zip(batch["doc_id"], shingle_sets(list(batch["text"])), strict=True):
             yield pd.DataFrame({"doc_id": [doc], "shingles": [own.tobytes()]} | dict(zip(_PARITY, parity(own)[:, None], strict=True)))
 
 
+@tidy
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep = []

@@ -1,7 +1,12 @@
-"""Helpers shared by the text operators: keys of whole texts, and picking rows by key."""
+"""Helpers shared by the text operators: keys of whole texts, picking rows by key, and memory of Python workers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,21 @@ BROADCAST_BYTES = 100_000_000
 TEXT_KEY = ["text_key_1", "text_key_2"]
 
 
+def tidy(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``run``, a function for ``mapInPandas``, which then gives the freed memory of its batches back at the end of a task.
+
+    A Python worker waits for further tasks and would hold that memory meanwhile,
+    beside whatever else its executor does.
+    """
+
+    @wraps(run)
+    def tidied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
 def text_key(text: Column) -> list[Column]:
     """Two hashes that stand for a whole text, so that equal texts are worked on once."""
     return [F.xxhash64(text).alias(TEXT_KEY[0]), F.hash(text).alias(TEXT_KEY[1])]

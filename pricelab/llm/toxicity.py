@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelab.llm.restore import Restorer, character_model
-from pricelab.llm.texts import labelled_sample
+from pricelab.llm.texts import labelled_sample, tidy
 
 #: Labelled texts that the linear model is fitted on, at most.
 SAMPLE = 12_000
@@ -37,6 +37,7 @@ def _of_text(text: str | None, restorer: Restorer) -> set[str]:
 
 
 def _tally(model: np.ndarray):
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer, all_, positive = Restorer(model), Counter(), Counter()
         for batch in batches:
@@ -53,6 +54,7 @@ def _tally(model: np.ndarray):
 def _present(model: np.ndarray, features: list[str]):
     place = {f: k for k, f in enumerate(features)}
 
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(model)
         for batch in batches:
@@ -98,6 +100,7 @@ def fit_toxicity(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
 
 
 def _score(model: np.ndarray, weights: dict[str, float]):
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer, known = Restorer(model), {}
         for batch in batches:
