@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelab.llm.texts import tidy
 from pricelab.llm.tokens import word_tokens
 from pricelab.storage import new_run_dir, write_table
 
@@ -31,6 +33,10 @@ STEPS = ROOM
 PRICED = 64
 #: Pieces of each length that the linear program leaves to best fit, to close gaps with.
 HELD_BACK = 30
+#: Texts of a batch that are Python strings at the same time.
+TEXTS = 500
+
+_PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "task": pa.int32(), "nth": pa.int64()}
 
 
 def _knapsack(worth: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
@@ -118,18 +124,20 @@ def fill_sequences(counts: dict[int, int], room: int = ROOM) -> list[tuple[list[
 
 
 def _pieces(definition: str, end_id: int, room: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @tidy
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc_id"], word_tokens(definition).encode(list(batch["text"])), strict=True):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                for k, start in enumerate(range(0, len(ids), room)):
-                    own = ids[start : start + room]
-                    rows.append((doc, k, start, len(own), zlib.crc32(own.tobytes()), task, seen[len(own)]))
-                    seen[len(own)] += 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
-            yield out.astype({"doc_id": "Int64"})
+            for first in range(0, batch.num_rows, TEXTS):
+                some, rows = batch.slice(first, TEXTS), []
+                for doc, ids in zip(some["doc_id"].to_pylist(), word_tokens(definition).encode(some["text"].to_pylist()), strict=True):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    for k, start in enumerate(range(0, len(ids), room)):
+                        own = ids[start : start + room]
+                        rows.append((doc, k, start, len(own), zlib.crc32(own.tobytes()), task, seen[len(own)]))
+                        seen[len(own)] += 1
+                columns = zip(zip(*rows, strict=True), _PIECES.values(), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], names=list(_PIECES))
 
     return run
 
@@ -148,6 +156,7 @@ def _place(plan: list[tuple[list[int], int]]):
         first += times
     tables = {n: np.array(rows, dtype=np.int64) for n, rows in slots.items()}
 
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sequence, offset = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch), dtype=np.int64)
@@ -173,7 +182,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 0, room: int = ROOM
     folder = new_run_dir(spark, "packing")
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
-    pieces = write_table(docs.mapInPandas(_pieces(tokenizer, end_id, room), schema), f"{folder}/pieces")
+    pieces = write_table(docs.mapInArrow(_pieces(tokenizer, end_id, room), schema), f"{folder}/pieces")
 
     by_task = write_table(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), f"{folder}/counts")
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from functools import wraps
+from typing import TypeVar
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +21,28 @@ BROADCAST_BYTES = 100_000_000
 TEXT_KEY = ["text_key_1", "text_key_2"]
 
 
-def tidy(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """``run``, a function for ``mapInPandas``, which then gives the freed memory of its batches back at the end of a task.
+Batch = TypeVar("Batch")
+
+
+def release_memory() -> None:
+    """Return memory that this process has freed to the system: that of Arrow, and that of NumPy and Python where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+    """``run``, a function for ``mapInPandas`` or ``mapInArrow``, which then gives the freed memory of its batches back at the end of a task.
 
     A Python worker waits for further tasks and would hold that memory meanwhile,
     beside whatever else its executor does.
     """
 
     @wraps(run)
-    def tidied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tidied(batches: Iterator[Batch]) -> Iterator[Batch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return tidied
 

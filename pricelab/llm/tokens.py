@@ -76,7 +76,9 @@ class WordTokens:
         sizes = np.array([len(i) for i in ids], dtype=np.int32)
         end = self._used + int(sizes.sum())
         if end > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._used], np.zeros(end, dtype=np.uint32)])
+            grown = np.empty(self._used + end, dtype=np.uint32)
+            grown[: self._used] = self._ids[: self._used]
+            self._ids = grown
         np.concatenate(ids, out=self._ids[self._used : end])
         first = self._used + np.cumsum(sizes, dtype=np.int64) - sizes
         self._used = end
